@@ -22,15 +22,22 @@ from dugout.plans import ingest, snapshots, weather
 from dugout.sources.tables import read_table, scan_season_tables, table_path
 
 
+STORED_TABLES = {"game_logs", "pitcher_game_logs", "team_batting", "schedules"}
+
+
 class Inputs:
     """The tables of one directory, read with their declared schemas, and the lookups
     derived from the provider exports and landed feeds."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store: str | None = None):
         self.spark = spark
         self.root = root
+        self.store = store
 
     def table(self, name: str) -> DataFrame:
+        """A table of the store when one is given and holds it, else of the root."""
+        if self.store is not None and name in STORED_TABLES:
+            return read_table(self.spark, self.store, name)
         return read_table(self.spark, self.root, name)
 
     def export(self, name: str) -> DataFrame:
@@ -313,3 +320,344 @@ def compute_game_features(i: Inputs, on_date: str | None = None) -> DataFrame:
 def game_features(spark: SparkSession, root: str) -> DataFrame:
     """The flagship job: one feature row per stored game with its home-win label."""
     return compute_game_features(Inputs(spark, root))
+
+
+# ------------------------------------------------------------------ stored tables
+
+
+def latest_final_date(games: DataFrame) -> str:
+    """The most recent date with a final game: 'yesterday' of a daily run."""
+    row = games.where(F.col("status") == "Final").agg(F.max("game_date").alias("d")).first()
+    if row is None or row["d"] is None:
+        raise ValueError("no final games stored")
+    return row["d"]
+
+
+def next_day(date: str) -> str:
+    import datetime as dt
+
+    return (dt.date.fromisoformat(date) + dt.timedelta(days=1)).isoformat()
+
+
+def daily_dates(games: DataFrame, today: str | None = None) -> list[str]:
+    """Yesterday and today of a daily run; today defaults to the day after the latest
+    final game."""
+    if today is None:
+        today = next_day(latest_final_date(games))
+    import datetime as dt
+
+    yesterday = (dt.date.fromisoformat(today) - dt.timedelta(days=1)).isoformat()
+    return [yesterday, today]
+
+
+def ingest_range(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upsert the four game tables of a store (seeded from the root's stored tables)
+    with every landed payload in the root, and return the pitcher table."""
+    from dugout.plans import loading
+    from dugout.sources.tables import work_dir
+
+    i = Inputs(spark, root)
+    if store is None:
+        store = work_dir(spark, "store")
+        loading.import_tables(spark, root, store)
+    loading.ingest_landed(
+        spark, store, i.table("game_feed"), i.table("probable_feed"), i.table("boxscores")
+    )
+    return read_table(spark, store, "pitcher_game_logs")
+
+
+def ingest_weather(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Upsert per-game weather of all stored games into a season-partitioned table."""
+    from dugout.plans import loading
+    from dugout.sources.tables import work_dir
+
+    i = Inputs(spark, root)
+    if store is None:
+        store = work_dir(spark, "store")
+        loading.import_tables(spark, root, store, ["game_logs"])
+    loading.ingest_weather(spark, store, i.table("venue_feed"), i.table("observations"))
+    return read_table(spark, store, "weather")
+
+
+def replace_season_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write the pitcher-stats snapshot season by season, rewrite the latest season,
+    then offer an empty snapshot for the earliest one; read the table back."""
+    from dugout.sources.tables import replace_season_snapshot as replace, work_dir
+
+    store = work_dir(spark, "snapshots")
+    rows = Inputs(spark, root).pitcher_stats
+    schema = schemas.table_schema("pitcher_stats")
+    seasons = sorted(r["season"] for r in rows.select("season").distinct().collect())
+    for season in seasons:
+        replace(spark, store, "pitcher_stats", rows.where(F.col("season") == season), schema)
+    if seasons:
+        replace(spark, store, "pitcher_stats", rows.where(F.col("season") == seasons[-1]), schema)
+        replace(spark, store, "pitcher_stats", rows.where(F.lit(False)), schema)
+    return read_table(spark, store, "pitcher_stats")
+
+
+def ingest_season_snapshots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    from dugout.plans import loading
+    from dugout.sources.tables import work_dir
+
+    i = Inputs(spark, root)
+    store = store or work_dir(spark, "snapshots")
+    return loading.ingest_season_snapshots(
+        spark, store, i.export("pitching_export"), i.export("batting_export"),
+        i.export("park_export"),
+    )
+
+
+def backfill_season(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
+    """Load one season (default: the latest landed one) from landed payloads, plus its
+    provider snapshots and game weather, into a store seeded from the stored tables.
+    All seven-day ranges run as one distributed job; the result reports games found and
+    completed per range."""
+    from dugout.plans import loading
+    from dugout.sources.tables import work_dir
+
+    i = Inputs(spark, root)
+    feed = i.table("game_feed")
+    if season is None:
+        season = feed.agg(F.max(F.year(F.to_date("game_date")))).first()[0]
+    in_season = F.year(F.to_date("game_date")) == season
+    store = work_dir(spark, "backfill")
+    loading.import_tables(spark, root, store)
+    box_games = feed.where(in_season).select(F.col("game_id").cast("string").alias("game_id"))
+    loading.ingest_landed(
+        spark, store, feed.where(in_season), i.table("probable_feed"),
+        i.table("boxscores").join(box_games.distinct(), "game_id", "left_semi"),
+    )
+    loading.ingest_season_snapshots(
+        spark, store,
+        i.export("pitching_export").where(F.col("season") == season),
+        i.export("batting_export").where(F.col("season") == season),
+        i.export("park_export"),
+    )
+    loading.ingest_weather(spark, store, i.table("venue_feed"), i.table("observations"), [season])
+    return ingest.ingest_coverage(feed).where(F.col("season") == season)
+
+
+def _features_store(spark: SparkSession, root: str) -> str:
+    """A feature store holding every stored game's feature row."""
+    from dugout.plans import loading
+    from dugout.sources.tables import work_dir
+
+    store = work_dir(spark, "features")
+    loading.refresh_features(spark, store, compute_game_features(Inputs(spark, root)))
+    return store
+
+
+def feature_store_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Write every game's feature row, then rewrite yesterday's rows as the daily run
+    does, and read the store back (one row per game, doubles to six places)."""
+    from dugout.plans import loading
+    from dugout.sources.feature_store import read_features
+
+    i = Inputs(spark, root)
+    store = _features_store(spark, root)
+    yesterday = daily_dates(i.games)[0]
+    loading.refresh_features(spark, store, compute_game_features(i), [yesterday])
+    return read_features(spark, store)
+
+
+def feature_store_read(spark: SparkSession, root: str, game_date: str | None = None) -> DataFrame:
+    """The stored feature rows of one date (default: today of the daily run)."""
+    from dugout.sources.feature_store import read_features
+
+    store = _features_store(spark, root)
+    game_date = game_date or daily_dates(Inputs(spark, root).games)[1]
+    return read_features(spark, store, game_date)
+
+
+def refresh_features(
+    spark: SparkSession,
+    root: str,
+    mode: str = "daily",
+    today: str | None = None,
+    season: int | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Recompute feature rows over all stored history and upsert those of a season, one
+    date (`today`), or yesterday plus today; return the refreshed rows as stored."""
+    from dugout.plans import loading
+    from dugout.sources.feature_store import read_features
+    from dugout.sources.tables import work_dir
+
+    i = Inputs(spark, root)
+    rows = compute_game_features(i)
+    if mode == "daily":
+        dates = daily_dates(i.games, today)
+        rows = rows.where(F.col("game_date").isin(*dates))
+    elif mode == "date":
+        dates = [today or daily_dates(i.games)[1]]
+        rows = rows.where(F.col("game_date") == dates[0])
+    elif mode == "season":
+        rows = rows.where(F.year(F.to_date("game_date")) == season)
+    else:
+        raise ValueError(f"unknown refresh mode {mode!r}")
+    store = store or work_dir(spark, "features")
+    loading.refresh_features(spark, store, rows)
+    out = read_features(spark, store)
+    if mode == "season":
+        return out.where(F.col("season") == season)
+    return out.where(F.col("game_date").isin(*dates))
+
+
+# ------------------------------------------------------------------ model
+
+
+def _stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.sources.feature_store import read_features
+
+    return read_features(spark, _features_store(spark, root))
+
+
+def training_set(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import model
+
+    return model.training_set(_stored_rows(spark, root))
+
+
+def median_impute(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import model
+
+    rows = model.training_set(_stored_rows(spark, root))
+    return model.exact_medians(rows, schemas.NUMERIC_FEATURES)
+
+
+def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import model
+
+    rows = model.training_set(_stored_rows(spark, root))
+    return model.approx_medians(rows, schemas.NUMERIC_FEATURES)
+
+
+def null_rate_profile(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import model
+
+    rows = model.training_set(_stored_rows(spark, root))
+    return model.null_rate_profile(rows, schemas.NUMERIC_FEATURES)
+
+
+def time_split(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.operators.temporal import chronological_split
+    from dugout.plans import model
+
+    rows = model.training_set(_stored_rows(spark, root))
+    return chronological_split(rows, "game_date", "game_id", model.HOLDOUT_RATIO).select(
+        "game_id", "game_date", "split"
+    )
+
+
+def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Validation-game probabilities of a model fitted with the first parameter set."""
+    from dugout.plans import model
+
+    data = model.prepare(_stored_rows(spark, root))
+    _, scored = model.train_and_score_validation(data, model.PARAMETER_SETS[0])
+    return scored.select("game_id", "p_home_win")
+
+
+def gated_training(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:
+    from dugout.plans import model
+    from dugout.sources.tables import work_dir
+
+    model_root = model_root or work_dir(spark, "models")
+    return model.gated_training(spark, _stored_rows(spark, root), model_root)
+
+
+def publish_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
+    """Score validation games, publish model, feature order and medians as one version,
+    reload them and score the same games again from their stored rows."""
+    from dugout.plans import model
+    from dugout.sources.tables import work_dir
+
+    rows = _stored_rows(spark, root)
+    data = model.prepare(rows)
+    fitted, scored = model.train_and_score_validation(data, model.PARAMETER_SETS[0])
+    model_root = work_dir(spark, "models")
+    model.publish_model(spark, model_root, fitted, data.feature_names, data.medians)
+    validation_rows = rows.join(data.validation.select("game_id"), "game_id", "left_semi")
+    after = model.score_rows(spark, model_root, validation_rows)
+    return scored.select("game_id", F.col("p_home_win").alias("p_before")).join(
+        after.select("game_id", F.col("p_home_win").alias("p_after")), "game_id", "inner"
+    )
+
+
+def _scoring_date(spark: SparkSession, root: str, game_date: str | None) -> str:
+    return game_date or daily_dates(Inputs(spark, root).games)[1]
+
+
+def score_games(spark: SparkSession, root: str, game_date: str | None = None) -> DataFrame:
+    """Home-win probabilities of one date's stored games with the model that weekly
+    training published."""
+    from dugout.plans import model
+    from dugout.sources.feature_store import read_features
+    from dugout.sources.tables import work_dir
+
+    store = _features_store(spark, root)
+    model_root = work_dir(spark, "models")
+    model.gated_training(spark, read_features(spark, store), model_root)
+    day = read_features(spark, store, _scoring_date(spark, root, game_date))
+    return model.score_rows(spark, model_root, day)
+
+
+def scoring_diagnostics(spark: SparkSession, root: str, game_date: str | None = None) -> DataFrame:
+    from dugout.plans import model
+    from dugout.sources.feature_store import read_features
+
+    store = _features_store(spark, root)
+    medians = model.medians_dict(
+        model.exact_medians(model.training_set(read_features(spark, store)), schemas.NUMERIC_FEATURES)
+    )
+    batch = read_features(spark, store, _scoring_date(spark, root, game_date)).drop(
+        "season", schemas.LABEL
+    )
+    return model.scoring_diagnostics(batch, schemas.MODEL_INPUTS, medians)
+
+
+def daily_scoring_run(spark: SparkSession, root: str, game_date: str | None = None) -> DataFrame:
+    """The daily scoring job: the day's stored features, the published model, aligned
+    inputs, probabilities, the day's slate and the report rows."""
+    from dugout.plans import report
+
+    scored = score_games(spark, root, game_date)
+    slate = report.build_slate(Inputs(spark, root).table("game_feed"))
+    return report.prediction_report(scored, slate)
+
+
+# ------------------------------------------------------------------ slate and report
+
+
+def build_slate(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import report
+
+    return report.build_slate(Inputs(spark, root).table("game_feed"))
+
+
+def slate_first_pitch(spark: SparkSession, root: str) -> DataFrame:
+    from dugout.plans import report
+
+    return report.slate_first_pitch(build_slate(spark, root))
+
+
+def slate_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write each date's slate document and read them all back."""
+    from dugout.sources.slate_docs import read_slate_documents, write_slate_documents
+    from dugout.sources.tables import work_dir
+
+    path = work_dir(spark, "slates")
+    write_slate_documents(build_slate(spark, root), path)
+    return read_slate_documents(spark, path)
+
+
+def daily_slate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store every date's slate document and return each date's report time."""
+    from dugout.plans import report
+    from dugout.sources.slate_docs import write_slate_documents
+    from dugout.sources.tables import work_dir
+
+    slate = build_slate(spark, root)
+    write_slate_documents(slate, work_dir(spark, "slates"))
+    return report.slate_first_pitch(slate)

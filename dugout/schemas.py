@@ -189,3 +189,28 @@ INDICATOR_FEATURES = [
     for value in values
 ]
 MODEL_INPUTS = NUMERIC_FEATURES + INDICATOR_FEATURES
+
+_FEATURE_TYPES = {
+    "sp_sierra_std": "DOUBLE", "sp_fip_30d": "DOUBLE", "sp_k_minus_bb_14d": "DOUBLE",
+    "sp_handedness": "STRING", "sp_rest_days": "BIGINT", "sp_last_pitch_count": "BIGINT",
+    "team_wrc_plus_14d_split": "DOUBLE", "team_woba_std_split": "DOUBLE",
+    "team_k_pct_14d": "DOUBLE", "team_iso_14d": "DOUBLE",
+    "bullpen_pitch_count_3d": "BIGINT", "bullpen_xfip_14d": "DOUBLE", "closer_unavailable": "INT",
+    "park_factor_runs": "DOUBLE", "park_factor_hr": "DOUBLE", "weather_temp_f": "DOUBLE",
+    "weather_wind_mph": "DOUBLE", "weather_wind_dir": "STRING", "travel_fatigue": "INT",
+}
+
+
+def _feature_type(column: str) -> str:
+    for prefix in ("home_", "away_"):
+        if column.startswith(prefix) and column[len(prefix):] in _FEATURE_TYPES:
+            return _FEATURE_TYPES[column[len(prefix):]]
+    return _FEATURE_TYPES[column]
+
+
+# The feature store: game feature rows plus their season partition column.
+TABLE_DDL["features"] = ", ".join(
+    ["game_id STRING", "game_date STRING"]
+    + [f"{c} {_feature_type(c)}" for c in FEATURE_COLUMNS]
+    + ["target_home_win INT", "season BIGINT"]
+)
