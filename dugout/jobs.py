@@ -287,9 +287,7 @@ def label_games(spark: SparkSession, root: str) -> DataFrame:
 def starter_features(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     out = feat.starter_features(i.games, i.pitcher_logs, i.pitcher_stats)
-    return i.games.select("game_id").join(out, "game_id", "left").select(
-        "game_id", *schemas.sided(schemas.STARTER_COLUMNS)
-    )
+    return out.select("game_id", *schemas.sided(schemas.STARTER_COLUMNS))
 
 
 def offense_features(spark: SparkSession, root: str) -> DataFrame:

@@ -124,7 +124,7 @@ def _distinct_starts(pitcher_logs: DataFrame) -> DataFrame:
     pile of repeated rows never lands in one window partition."""
     starts = starter_lines(pitcher_logs).groupBy(
         "pitcher_id", "season", "game_date", "game_id", "pitches"
-    ).agg(F.count(F.lit(1)).alias("_copies"))
+    ).agg(F.count(F.lit(1)).alias("_copies"), F.max("handedness").alias("_hand"))
     w = Window.partitionBy("pitcher_id", "season").orderBy(
         day_number(F.col("game_date")), F.col("game_id"), F.col("pitches")
     )
@@ -179,17 +179,13 @@ def starter_state(pitcher_logs: DataFrame, pitcher_stats: DataFrame) -> DataFram
     """Per start: the six starter features as they stood entering that start."""
     starts = _distinct_starts(pitcher_logs).select(
         "pitcher_id", "season", "game_date", "game_id",
+        F.col("_hand").alias("sp_handedness"),
         F.col("_first_rest").alias("sp_rest_days"),
         F.col("_first_last").alias("sp_last_pitch_count"),
     )
-    hands = starter_lines(pitcher_logs).groupBy("pitcher_id", "season", "game_date", "game_id").agg(
-        F.max("handedness").alias("sp_handedness")
-    )
     form = starter_daily_form(pitcher_logs)
-    return (
-        starts.join(hands, ["pitcher_id", "season", "game_date", "game_id"], "left")
-        .join(form, ["pitcher_id", "season", "game_date"], "left")
-        .join(season_siera(pitcher_stats), ["pitcher_id", "season"], "left")
+    return starts.join(form, ["pitcher_id", "season", "game_date"], "left").join(
+        season_siera(pitcher_stats), ["pitcher_id", "season"], "left"
     )
 
 

@@ -73,13 +73,16 @@ def write_seasons(spark: SparkSession, df: DataFrame, root: str, name: str) -> N
     """Replace the seasons present in `df` in the table, leaving other seasons untouched.
 
     Rows are staged first; the staged copy then overwrites the touched season
-    partitions.  No shuffle is added: each task writes its own files per season, sorted
+    partitions (a table that does not exist yet is written directly).  No shuffle is added: each task writes its own files per season, sorted
     by date so Parquet row-group statistics prune date filters."""
     path = table_path(root, name)
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
     ordered = df.sortWithinPartitions("season", *(
         ["game_date"] if "game_date" in df.columns else []
     ))
+    if not path_exists(spark, path):
+        ordered.write.mode("overwrite").partitionBy("season").parquet(path)
+        return
+    staging = f"{path}/_staging/{uuid.uuid4().hex}"
     ordered.write.mode("overwrite").partitionBy("season").parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
     (
