@@ -182,6 +182,7 @@ def starter_state(pitcher_logs: DataFrame, pitcher_stats: DataFrame) -> DataFram
         F.col("_hand").alias("sp_handedness"),
         F.col("_first_rest").alias("sp_rest_days"),
         F.col("_first_last").alias("sp_last_pitch_count"),
+        F.col("pitches").alias("_start_pitches"),
     )
     form = starter_daily_form(pitcher_logs)
     return starts.join(form, ["pitcher_id", "season", "game_date"], "left").join(
@@ -190,13 +191,15 @@ def starter_state(pitcher_logs: DataFrame, pitcher_stats: DataFrame) -> DataFram
 
 
 def attach_starter_form(sides: DataFrame, state: DataFrame) -> DataFrame:
-    """As-of join: each side's starter's latest start on or before the game date.  A
-    blank starter id, or no such start, leaves all six values null."""
+    """As-of join: each side's starter's latest start on or before the game date, by
+    (date, game id, pitch count) so that a corrected second line of one start is
+    chosen the same way every run.  A blank starter id, or no such start, leaves all
+    six values null."""
     probe = sides.withColumn(
         "pitcher_id", F.when(F.col("sp_id") != "", F.col("sp_id"))
     )
     found = asof_join_backward(
-        probe, state, ["pitcher_id", "season"], "game_date", ["game_id"],
+        probe, state, ["pitcher_id", "season"], "game_date", ["game_id", "_start_pitches"],
         schemas.STARTER_COLUMNS,
     )
     return found.drop("pitcher_id")

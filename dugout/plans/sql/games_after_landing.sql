@@ -1,0 +1,6 @@
+-- The games table after every landing: each game built from the landed schedule
+-- wins over its stored row.
+WITH built AS ({{ stored_game_logs }})
+SELECT * FROM built
+UNION ALL
+SELECT * FROM game_logs g WHERE g.game_id NOT IN (SELECT game_id FROM built)

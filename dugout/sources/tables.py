@@ -27,11 +27,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(
     spark: SparkSession, root: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
-    """Read a table with its declared schema.  Only an absent path reads as an empty,
-    typed table; any other error is raised."""
+    """Read a table with its declared schema and column order (a season-partitioned
+    directory would otherwise list `season` last).  Only an absent path reads as an
+    empty, typed table; any other error is raised."""
     schema = schema or schemas.table_schema(name)
     try:
-        return spark.read.schema(schema).parquet(table_path(root, name))
+        rows = spark.read.schema(schema).parquet(table_path(root, name))
+        return rows.select(*schema.fieldNames())
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
