@@ -1,10 +1,6 @@
 -- Game-day weather per stored game; roofed and unobserved venues read (0, 0, 'None').
-WITH c AS (
-    SELECT venue_id, max(lat) AS lat, max(lon) AS lon
-    FROM (SELECT venue_id, venues[1].location.defaultCoordinates.latitude AS lat,
-                 venues[1].location.defaultCoordinates.longitude AS lon
-          FROM venue_feed WHERE len(venues) > 0)
-    WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY venue_id),
+-- Several observations of one place and day keep the greatest reading.
+WITH c AS ({{ venue_coordinates }}),
 o AS (
     SELECT lat, lon, obs_date,
            round_even(COALESCE(CASE WHEN isnan(tavg) THEN NULL ELSE tavg END,
@@ -12,7 +8,9 @@ o AS (
            round_even(COALESCE(CASE WHEN isnan(wspd) THEN NULL ELSE wspd END, 0.0) * 0.621371, 1) AS wind_mph,
            (['N', 'NNE', 'NE', 'ENE', 'E', 'ESE', 'SE', 'SSE', 'S', 'SSW', 'SW', 'WSW', 'W', 'WNW', 'NW', 'NNW'])
                [CAST(round_even(COALESCE(CASE WHEN isnan(wdir) THEN NULL ELSE wdir END, 0.0) / 22.5, 0) AS BIGINT) % 16 + 1] AS wind_dir
-    FROM observations)
+    FROM observations
+    QUALIFY row_number() OVER (PARTITION BY lat, lon, obs_date
+                               ORDER BY temp_f DESC, wind_mph DESC, wind_dir DESC) = 1)
 SELECT g.game_id,
        CASE WHEN g.venue_id IN ('12', '14', '15', '32', '680', '2392', '4169', '5325') OR o.lat IS NULL THEN 0.0 ELSE o.temp_f END AS temp_f,
        CASE WHEN g.venue_id IN ('12', '14', '15', '32', '680', '2392', '4169', '5325') OR o.lat IS NULL THEN 0.0 ELSE o.wind_mph END AS wind_mph,
