@@ -28,7 +28,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _cells(values: np.ndarray, counts: np.ndarray, kind: str) -> pa.Array:
+def binary_cells(values: np.ndarray, counts: np.ndarray, kind: str) -> pa.Array:
     """One binary cell per count, holding that many consecutive values."""
     if kind == "u6":
         raw = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
@@ -40,7 +40,7 @@ def _cells(values: np.ndarray, counts: np.ndarray, kind: str) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offset), pa.py_buffer(raw)])
 
 
-def _values(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+def binary_values(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     raw = b"".join(x.as_py() for x in column)
     if kind != "u6":
         return np.frombuffer(raw, kind)
@@ -76,17 +76,17 @@ class Packing:
         n_items, n_runs = n_items[full], n_runs[full]
         length = np.diff(np.append(first, len(b)))
         columns = [pa.array(full.astype(np.int32))]
-        columns += [_cells(items[k][order], n_items, kind) for k, kind in self.items.items()]
-        columns += [_cells(length, n_runs, "u4")]
-        columns += [_cells(owners[k][o[first]], n_runs, kind) for k, kind in self.owners.items()]
+        columns += [binary_cells(items[k][order], n_items, kind) for k, kind in self.items.items()]
+        columns += [binary_cells(length, n_runs, "u4")]
+        columns += [binary_cells(owners[k][o[first]], n_runs, kind) for k, kind in self.owners.items()]
         return pa.RecordBatch.from_arrays(columns, names=["bucket", *self.names])
 
     def unpack(self, rows: pa.Table) -> dict[str, np.ndarray]:
         """All columns with one value per item; ``nth`` counts an owner's items within a row."""
-        run = _values(rows.column("run"), "u4").astype(np.int64)
-        out = {k: _values(rows.column(k), kind) for k, kind in self.items.items()}
+        run = binary_values(rows.column("run"), "u4").astype(np.int64)
+        out = {k: binary_values(rows.column(k), kind) for k, kind in self.items.items()}
         out["nth"] = np.arange(int(run.sum())) - np.repeat(np.cumsum(run) - run, run)
-        return out | {k: np.repeat(_values(rows.column(k), kind), run) for k, kind in self.owners.items()}
+        return out | {k: np.repeat(binary_values(rows.column(k), kind), run) for k, kind in self.owners.items()}
 
     def empty(self) -> pa.Table:
         kinds = [("bucket", pa.int32()), *((x, pa.binary()) for x in self.names)]
