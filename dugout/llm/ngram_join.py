@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from dugout.llm import scan
 from dugout.llm.components import components
 from dugout.llm.packing import Packing, Sender, bucket_count, checkpointed
+from dugout.llm.row_ids import with_ids, without_marks
 
 #: Sets searched together in one task; larger families are searched pair by pair of such blocks.
 FAMILY_BLOCK = 20_000
@@ -200,9 +201,11 @@ def similar_text_groups(documents: DataFrame, shingle: int = 5, percent: int = 8
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the row's own included.
     Words are runs without ASCII white space, A-Z folded. A text of fewer words than a shingle is
-    one shingle; null, empty and blank texts have none and link with nothing. Rows must have
-    distinct ``doc_id``; other columns are ignored. Sets compare by 48-bit shingle hashes.
+    one shingle; null, empty and blank texts have none and link with nothing. A null ``doc_id`` is
+    the smallest, and repeated rows are linked like any copies. Other columns are ignored. Sets
+    compare by 48-bit shingle hashes.
     """
+    documents = with_ids(documents, "text")
     sets = checkpointed(set_table(documents, shingle))
     shared = checkpointed(_shared_sets(documents, shingle, percent))
     rest = F.size("tokens") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
@@ -236,6 +239,8 @@ def similar_text_groups(documents: DataFrame, shingle: int = 5, percent: int = 8
         firsts.filter("component is not null").groupBy("component").agg(F.min("first_doc").alias("group_doc"))
     )
     reached = firsts.join(groups, "component", "left").select("set", F.coalesce("group_doc", "first_doc").alias("reached"))
-    return sets.join(reached.withColumnRenamed("set", "s"), (F.col("set") == F.col("s")) & (F.col("n_shingles") > 0), "left").select(
-        "doc_id", "n_shingles", F.coalesce("reached", "doc_id").alias("component_id")
+    own = (F.col("set") == F.col("s")) & (F.col("n_shingles") > 0)
+    grouped = sets.join(reached.withColumnRenamed("set", "s"), own, "left")
+    return without_marks(
+        grouped.select("doc_id", "n_shingles", F.coalesce("reached", "doc_id").alias("component_id")), "component_id"
     )

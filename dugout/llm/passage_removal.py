@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from dugout.llm import recurring, scan
 from dugout.llm.packing import Packing, Sender, bucket_count
+from dugout.llm.row_ids import with_ids, without_marks
 
 _PASSAGES = Packing({"passage": "u8"}, {"doc": "i8", "at": "i4"})
 
@@ -66,11 +67,12 @@ def remove_recurring_passages(documents: DataFrame, window: int = 50, phrase: in
     A word goes if any passage that covers it also starts in a document with a smaller
     ``doc_id``; passages are judged on the input texts. Words are runs without ASCII white space,
     compared as they are; ``kept_text`` joins the rest with single spaces. Null, empty and blank
-    texts have no words; texts shorter than a passage stay whole. Rows must have distinct
-    ``doc_id``; other columns are ignored.
+    texts have no words; texts shorter than a passage stay whole. A null ``doc_id`` is the smallest.
+    Repeated rows are one document, so rows that share a ``doc_id`` must share their text. Other
+    columns are ignored.
     """
     buckets = bucket_count(documents.sparkSession)
-    texts = documents.select("doc_id", "text")
+    texts = with_ids(documents, "text")
 
     def phrases(part: scan.Texts) -> tuple[np.ndarray, np.ndarray]:
         word = scan.words(part)
@@ -130,6 +132,7 @@ def remove_recurring_passages(documents: DataFrame, window: int = 50, phrase: in
 
     found = texts.join(recurring.recurring_anchors(texts, phrases), "doc_id", "left").mapInArrow(locate, _PASSAGES.schema)
     found = found.groupBy("bucket").applyInArrow(compare, recurring.RANGES)
-    return recurring.with_ranges(documents, found).mapInArrow(
+    cut = recurring.with_ranges(texts, found).mapInArrow(
         finish, "doc_id long, n_words long, n_removed long, kept_text string"
     )
+    return without_marks(cut)

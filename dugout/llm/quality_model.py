@@ -19,6 +19,7 @@ from dugout.llm import scan
 from dugout.llm.packing import checkpointed
 from dugout.llm.text_measures import measures, per_text
 
+STATISTICS = 12
 FEATURES = 256
 FOLDS = 4
 RIDGE = 1.0
@@ -117,8 +118,7 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     labelled = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     labelled = labelled.select("x", F.col("quality").cast("double"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).alias("fold"))
     labelled = checkpointed(labelled.coalesce(32))
-    width = len((labelled.select("x").head() or [[0.0]])[0])
-    sums = [f(F.col("x")[i]) for i in range(width) for f in (F.avg, F.stddev_pop)]
+    sums = [f(F.col("x")[i]) for i in range(STATISTICS) for f in (F.avg, F.stddev_pop)]
     seen = np.array([v or 0.0 for v in labelled.agg(*sums).head()])
     mean, spread = seen[::2], np.maximum(seen[1::2], 1e-3)
 
@@ -159,10 +159,12 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
     ``labels(doc_id, quality)`` marks good texts with 1 and bad ones with 0. A quarter of the ids,
     those whose text has a CRC-32 of 2 modulo 4, is held out from fitting. Only statistics of the
     text enter a score. Null and empty texts have statistics of zero and get a score like all
-    others; without any label, all scores lie near one half. Other columns are ignored.
+    others; without any label, all scores lie near one half. A null ``doc_id`` has no label and is not
+    held out. Other columns are ignored.
     """
     measured = checkpointed(document_statistics(documents))
-    measured = measured.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    measured = measured.withColumn("held_out", F.coalesce(remainder == 2, F.lit(False)))
     known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     model = fit_quality(measured.filter("not held_out").join(known, "doc_id"))
 

@@ -92,10 +92,10 @@ def ranges(doc: np.ndarray, at: np.ndarray, size: int) -> pa.Table:
     return pa.table(dict(zip(("doc_id", "start", "stop"), [doc[first], *listed])))
 
 
-def with_ranges(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """All texts with the ranges found in them (null where none)."""
+def with_ranges(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """All ``texts(doc_id, text)`` with the ranges found in them (null where none)."""
     joined = found.groupBy("doc_id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("start", "stop")))
-    return documents.select("doc_id", "text").join(joined, "doc_id", "left")
+    return texts.join(joined, "doc_id", "left")
 
 
 def flags(part: scan.Texts, base: np.ndarray, size: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from dugout.llm import recurring, scan
 from dugout.llm.packing import binary_cells, binary_values, bucket_count
+from dugout.llm.row_ids import with_ids, without_marks
 
 ANCHOR_BYTES = 20
 TRIGGER_BYTES = 8
@@ -90,11 +91,12 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
     A byte of the UTF-8 text goes if any string of ``window`` bytes that covers it also starts in
     a document with a smaller ``doc_id``; strings are judged on the input texts and never cross
     documents. ``kept`` (binary) holds the other bytes; ``n_spans`` counts the removed runs. A
-    null text counts as empty; texts shorter than a string stay whole. Rows must have distinct
-    ``doc_id``; other columns are ignored.
+    null text counts as empty; texts shorter than a string stay whole. A null ``doc_id`` is the
+    smallest. Repeated rows are one document, so rows that share a ``doc_id`` must share their
+    text. Other columns are ignored.
     """
     buckets = bucket_count(documents.sparkSession)
-    texts = documents.select("doc_id", "text")
+    texts = with_ids(documents, "text")
     reach = window - ANCHOR_BYTES + 1
 
     def anchor_keys(part: scan.Texts) -> np.ndarray:
@@ -176,6 +178,7 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
     shared = recurring.recurring_anchors(texts, anchored)
     found = texts.join(shared, "doc_id", "left").mapInArrow(gather, "bucket int, doc binary, at binary, length binary, data binary")
     found = found.groupBy("bucket").applyInArrow(compare, recurring.RANGES)
-    return recurring.with_ranges(documents, found).mapInArrow(
+    cut = recurring.with_ranges(texts, found).mapInArrow(
         finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return without_marks(cut)
