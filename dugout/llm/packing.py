@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.sources.tables import work_dir
 
-FLUSH_ITEMS = 1 << 22
+FLUSH_ITEMS = 1 << 21
 
 
 def bucket_count(spark: SparkSession) -> int:

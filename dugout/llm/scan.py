@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -29,7 +29,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash base to the powers 0 .. n-1, and the inverses, modulo 2^64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 2 * SLICE_BYTES)
+        size = max(n, SLICE_BYTES + 2)
         inverse = pow(_BASE, -1, 1 << 64)
         _powers = tuple(
             np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size - 1, b % 2**64, np.uint64)]))

@@ -23,10 +23,9 @@ from dugout.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21
 #: Words whose ids a task keeps; the table starts anew when it is full.
-KNOWN_WORDS = 600_000
-
-_encoders: dict[str, _Encoder] = {}
-
+KNOWN_WORDS = 500_000
+#: Words encoded at a time, as each takes about a kilobyte meanwhile.
+WORD_BATCH = 8192
 
 class _Encoder:
     """Encodes texts, each distinct word once where the tokenizer treats words on their own."""
@@ -48,17 +47,11 @@ class _Encoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
+        for i in range(0, len(new), WORD_BATCH):
+            self.known.update(zip(new[i : i + WORD_BATCH], self._encode(new[i : i + WORD_BATCH])))
         return [b"".join(map(self.known.__getitem__, x)) for x in split]
 
 
-def _encoder(path: str) -> _Encoder:
-    """One encoder per worker process, so that its words serve all of its tasks."""
-    if path not in _encoders:
-        _encoders[path] = _Encoder(path)
-    return _encoders[path]
-
-
 def write_token_shards(
     documents: DataFrame, path: str, tokenizer: str, end_id: int, order: list[str | Column] | None = None
 ) -> None:
@@ -76,7 +69,7 @@ def write_token_shards(
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = _Encoder(tokenizer), TaskContext.get().partitionId(), 0
         docs: list = []
         ids: list[bytes] = []
 

@@ -15,11 +15,6 @@ _BLOCK = 512
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
-def _parted(bit: np.ndarray) -> np.ndarray:
-    """Places of the zeros, then of the ones."""
-    return np.concatenate([np.flatnonzero(~bit), np.flatnonzero(bit)])
-
-
 class WaveletMatrix:
     def __init__(self, size: int, planes: list[np.ndarray]):
         self.size, self.planes = size, planes
@@ -40,7 +35,7 @@ class WaveletMatrix:
         for k in reversed(range(width)):
             bit = (values >> k) & 1 == 1
             planes.append(np.packbits(bit))
-            values = values.take(_parted(bit))
+            values = np.concatenate([values[~bit], values[bit]])
         return cls(len(values), planes)
 
     def to_bytes(self) -> bytes:
@@ -113,8 +108,9 @@ class WaveletMatrix:
         """The whole sequence."""
         out = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for k, plane in enumerate(reversed(self.planes)):
-            bit = np.unpackbits(plane, count=self.size)
+            bit = np.unpackbits(plane, count=self.size).view(bool)
+            zeros = self.size - np.count_nonzero(bit)
             above = np.empty_like(out)
-            above[_parted(bit.view(bool))] = out
-            out = above | bit.astype(out.dtype) << k
+            above[~bit], above[bit] = out[:zeros], out[zeros:] | out.dtype.type(1 << k)
+            out = above
         return out
