@@ -23,7 +23,7 @@ from dugout.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21
 #: Words whose ids a task keeps; the table starts anew when it is full.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 700_000
 #: Words encoded at a time, as each takes about a kilobyte meanwhile.
 WORD_BATCH = 8192
 
