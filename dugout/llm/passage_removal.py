@@ -110,7 +110,7 @@ def remove_recurring_passages(documents: DataFrame, window: int = 50, phrase: in
     def compare(rows: pa.Table) -> pa.Table:
         got = _PASSAGES.unpack(rows)
         gone = recurring.repeats_of_earlier(got["doc"], got["passage"])
-        return recurring.ranges(got["doc"][gone], (got["at"] + got["nth"])[gone], window)
+        return recurring.ranges(*recurring.joined(got["doc"][gone], (got["at"] + got["nth"])[gone], window))
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in scan.texts(batches):

@@ -78,14 +78,19 @@ def repeats_of_earlier(doc: np.ndarray, window: np.ndarray) -> np.ndarray:
 RANGES = "doc_id long, start array<int>, stop array<int>"
 
 
-def ranges(doc: np.ndarray, at: np.ndarray, size: int) -> pa.Table:
-    """Windows of ``size`` at the given places, joined to ranges where they overlap, by document."""
+def joined(doc: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of ``size`` at the given places, joined where they overlap: document, start, stop."""
     order = np.lexsort((at, doc))
     doc, at = doc[order], at[order].astype(np.int64)
     new = np.append(True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + size))[: len(doc)]
     first = np.flatnonzero(new)
-    start, stop = at[first], at[np.append(first[1:], len(at))[: len(first)] - 1] + size
-    doc = doc[first]
+    return doc[first], at[first], at[np.append(first[1:], len(at))[: len(first)] - 1] + size
+
+
+def ranges(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
+    """One row per document with the lists of its ranges."""
+    order = np.argsort(doc, kind="stable")
+    doc, start, stop = doc[order], start[order], stop[order]
     first = groups(doc)
     offset = pa.array(np.append(first, len(doc)).astype(np.int32))
     listed = (pa.ListArray.from_arrays(offset, pa.array(x.astype(np.int32))) for x in (start, stop))

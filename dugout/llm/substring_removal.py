@@ -23,7 +23,9 @@ ANCHOR_BYTES = 20
 TRIGGER_BYTES = 8
 TRIGGER_EVERY = np.uint64(16)
 
-_SEGMENTS = {"doc": "i8", "at": "i4", "length": "i4", "data": "u1"}
+_SEGMENTS = {"doc": "i8", "at": "i4", "length": "i4", "part": "u1", "data": "u1"}
+#: Parts of a bucket, by anchor, that are put in order one after another to save memory.
+PARTS = 64
 
 
 def _ranks(*keys: np.ndarray) -> np.ndarray:
@@ -141,13 +143,14 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
             full = np.flatnonzero(count)
             size = np.bincount(bucket, length)[full].astype(np.int64)
             columns = {"doc": part.rows.column(0).to_numpy()[doc], "at": start - part.offset[doc], "length": length}
+            columns["part"] = (least[start] >> np.uint64(40)) % np.uint64(PARTS)
             cells = [binary_cells(v, count[full], _SEGMENTS[k]) for k, v in columns.items()]
             cells.append(binary_cells(part.data[scan.spread(start, length)], size, "u1"))
             yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *cells], names=["bucket", *_SEGMENTS])
 
-    def compare(rows: pa.Table) -> pa.Table:
-        doc, at, length, data = (binary_values(rows.column(k), kind) for k, kind in _SEGMENTS.items())
-        end = np.cumsum(length.astype(np.int64))
+    def repeated(doc: np.ndarray, at: np.ndarray, length: np.ndarray, data: np.ndarray):
+        """Ranges of the strings in these segments that an earlier document has too."""
+        end = np.cumsum(length)
         start = end - length
         strings = length - window + 1
         place = scan.spread(start, strings)
@@ -158,7 +161,22 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
         ordered = doc[owner[order]]
         earliest = np.repeat(np.minimum.reduceat(ordered, first), np.diff(np.append(first, len(order))))
         gone = order[earliest < ordered]
-        return recurring.ranges(doc[owner[gone]], (at - start)[owner[gone]] + place[gone], window)
+        return recurring.joined(doc[owner[gone]], (at - start)[owner[gone]] + place[gone], window)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        doc, at, length, part, data = (binary_values(rows.column(k), kind) for k, kind in _SEGMENTS.items())
+        length = length.astype(np.int64)
+        start = np.cumsum(length) - length
+        whole = scan.range_hashes(scan.byte_values(data), start, start + length)
+        _, same = np.unique(whole, return_inverse=True)
+        earliest = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(earliest, same, doc)
+        copy = earliest[same] < doc  # all of its strings stand in the earliest document with this segment
+        found = [(doc[copy], at[copy].astype(np.int64), at[copy] + length[copy])]
+        for k in np.unique(part[~copy]):
+            own = np.flatnonzero((part == k) & ~copy)
+            found.append(repeated(doc[own], at[own], length[own], data[scan.spread(start[own], length[own])]))
+        return recurring.ranges(*map(np.concatenate, zip(*found)))
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in scan.texts(batches):
@@ -176,7 +194,7 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
             )
 
     shared = recurring.recurring_anchors(texts, anchored)
-    found = texts.join(shared, "doc_id", "left").mapInArrow(gather, "bucket int, doc binary, at binary, length binary, data binary")
+    found = texts.join(shared, "doc_id", "left").mapInArrow(gather, "bucket int, doc binary, at binary, length binary, part binary, data binary")
     found = found.groupBy("bucket").applyInArrow(compare, recurring.RANGES)
     cut = recurring.with_ranges(texts, found).mapInArrow(
         finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
