@@ -8,6 +8,7 @@ and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -323,29 +324,10 @@ def game_features(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ stored tables
 
 
-def latest_final_date(games: DataFrame) -> str:
-    """The most recent date with a final game: 'yesterday' of a daily run."""
-    row = games.where(F.col("status") == "Final").agg(F.max("game_date").alias("d")).first()
-    if row is None or row["d"] is None:
-        raise ValueError("no final games stored")
-    return row["d"]
-
-
-def next_day(date: str) -> str:
-    import datetime as dt
-
-    return (dt.date.fromisoformat(date) + dt.timedelta(days=1)).isoformat()
-
-
-def daily_dates(games: DataFrame, today: str | None = None) -> list[str]:
-    """Yesterday and today of a daily run; today defaults to the day after the latest
-    final game."""
-    if today is None:
-        today = next_day(latest_final_date(games))
-    import datetime as dt
-
-    yesterday = (dt.date.fromisoformat(today) - dt.timedelta(days=1)).isoformat()
-    return [yesterday, today]
+def daily_dates(today: str | None = None) -> list[str]:
+    """Yesterday and today of a daily run; today defaults to the current date."""
+    day = dt.date.fromisoformat(today) if today else dt.date.today()
+    return [(day - dt.timedelta(days=1)).isoformat(), day.isoformat()]
 
 
 def ingest_range(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -446,7 +428,7 @@ def _features_store(spark: SparkSession, root: str) -> str:
     return store
 
 
-def feature_store_upsert(spark: SparkSession, root: str) -> DataFrame:
+def feature_store_upsert(spark: SparkSession, root: str, today: str | None = None) -> DataFrame:
     """Write every game's feature row, then rewrite yesterday's rows as the daily run
     does, and read the store back (one row per game, doubles to six places)."""
     from dugout.plans import loading
@@ -454,7 +436,7 @@ def feature_store_upsert(spark: SparkSession, root: str) -> DataFrame:
 
     i = Inputs(spark, root)
     store = _features_store(spark, root)
-    yesterday = daily_dates(i.games)[0]
+    yesterday = daily_dates(today)[0]
     loading.refresh_features(spark, store, compute_game_features(i), [yesterday])
     return read_features(spark, store)
 
@@ -464,7 +446,7 @@ def feature_store_read(spark: SparkSession, root: str, game_date: str | None = N
     from dugout.sources.feature_store import read_features
 
     store = _features_store(spark, root)
-    game_date = game_date or daily_dates(Inputs(spark, root).games)[1]
+    game_date = game_date or daily_dates()[1]
     return read_features(spark, store, game_date)
 
 
@@ -485,10 +467,10 @@ def refresh_features(
     i = Inputs(spark, root)
     rows = compute_game_features(i)
     if mode == "daily":
-        dates = daily_dates(i.games, today)
+        dates = daily_dates(today)
         rows = rows.where(F.col("game_date").isin(*dates))
     elif mode == "date":
-        dates = [today or daily_dates(i.games)[1]]
+        dates = daily_dates(today)[1:]
         rows = rows.where(F.col("game_date") == dates[0])
     elif mode == "season":
         rows = rows.where(F.year(F.to_date("game_date")) == season)
@@ -583,10 +565,6 @@ def publish_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _scoring_date(spark: SparkSession, root: str, game_date: str | None) -> str:
-    return game_date or daily_dates(Inputs(spark, root).games)[1]
-
-
 def score_games(spark: SparkSession, root: str, game_date: str | None = None) -> DataFrame:
     """Home-win probabilities of one date's stored games with the model that weekly
     training published."""
@@ -597,7 +575,7 @@ def score_games(spark: SparkSession, root: str, game_date: str | None = None) ->
     store = _features_store(spark, root)
     model_root = work_dir(spark, "models")
     model.gated_training(spark, read_features(spark, store), model_root)
-    day = read_features(spark, store, _scoring_date(spark, root, game_date))
+    day = read_features(spark, store, game_date or daily_dates()[1])
     return model.score_rows(spark, model_root, day)
 
 
@@ -609,7 +587,7 @@ def scoring_diagnostics(spark: SparkSession, root: str, game_date: str | None =
     medians = model.medians_dict(
         model.exact_medians(model.training_set(read_features(spark, store)), schemas.NUMERIC_FEATURES)
     )
-    batch = read_features(spark, store, _scoring_date(spark, root, game_date)).drop(
+    batch = read_features(spark, store, game_date or daily_dates()[1]).drop(
         "season", schemas.LABEL
     )
     return model.scoring_diagnostics(batch, schemas.MODEL_INPUTS, medians)

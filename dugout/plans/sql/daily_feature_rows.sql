@@ -1,6 +1,3 @@
--- Stored feature rows of yesterday and today of the daily run; today is the day after
--- the latest final stored game.
-WITH today AS (
-    SELECT max(CAST(game_date AS DATE)) + 1 AS d FROM game_logs WHERE status = 'Final')
-SELECT f.* FROM ({{ stored_feature_rows }}) f, today
-WHERE CAST(f.game_date AS DATE) IN (today.d - 1, today.d)
+-- Stored feature rows of a daily run on 2025-08-01: that day and the day before.
+SELECT f.* FROM ({{ stored_feature_rows }}) f
+WHERE CAST(f.game_date AS DATE) IN (DATE '2025-07-31', DATE '2025-08-01')

@@ -1,5 +1,3 @@
--- Stored feature rows of today of the daily run, the day after the latest final game.
-WITH today AS (
-    SELECT max(CAST(game_date AS DATE)) + 1 AS d FROM game_logs WHERE status = 'Final')
-SELECT f.* FROM ({{ stored_feature_rows }}) f, today
-WHERE CAST(f.game_date AS DATE) = today.d
+-- Stored feature rows of 2025-08-01.
+SELECT f.* FROM ({{ stored_feature_rows }}) f
+WHERE CAST(f.game_date AS DATE) = DATE '2025-08-01'

@@ -5,7 +5,8 @@ three feeds (schedule rows, probable pitchers, box scores).  One streaming query
 reads all three with fixed schemas and, per micro-batch:
 
 1. appends the new landings to raw per-feed tables in the store (partition overwrite
-   by batch_id, so a replayed micro-batch rewrites instead of duplicating);
+   by batch_id and micro-batch, so a replay rewrites only its own rows, and a landing
+   whose files arrive over several runs keeps them all);
 2. rebuilds the game tables for the games and dates those landings touch, from every
    landing stored so far, and upserts them (new rows win);
 3. records the touched seasons.
@@ -109,9 +110,10 @@ class IncrementalIngest:
                     F.from_json("payload", schema).alias("r")
                 ).select("r.*")
                 (
-                    rows.write.mode("overwrite")
+                    rows.withColumn("epoch", F.lit(epoch_id))
+                    .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
+                    .partitionBy("batch_id", "epoch")
                     .parquet(table_path(self.store, self._raw(feed)))
                 )
                 ids = _game_ids(feed, rows)
