@@ -56,17 +56,19 @@ def _statistics(part: scan.Texts) -> np.ndarray:
     return np.stack(columns, 1)
 
 
-def document_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id, x`` for every row of ``documents(doc_id, text)``."""
+def document_statistics(documents: DataFrame, *numbers: str) -> DataFrame:
+    """``doc_id, x`` for every row of ``documents(doc_id, text)``, and its columns ``numbers``."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in scan.texts(batches):
             x = _statistics(part)
             offset = pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1])
             listed = pa.ListArray.from_arrays(offset, pa.array(x.ravel()))
-            yield pa.RecordBatch.from_arrays([part.rows.column(0), listed], names=["doc_id", "x"])
+            columns = [part.rows.column(0), listed, *part.rows.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "x", *numbers])
 
-    return documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, x array<double>")
+    schema = ", ".join(["doc_id long, x array<double>", *(f"`{x}` long" for x in numbers)])
+    return documents.select("doc_id", "text", *numbers).mapInArrow(measure, schema)
 
 
 class QualityModel(NamedTuple):
@@ -153,16 +155,18 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     return QualityModel(mean, spread, solve(total.sum(0)), *curve)
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.7, row: str | None = None) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``documents(doc_id, text)``.
 
     ``labels(doc_id, quality)`` marks good texts with 1 and bad ones with 0. A quarter of the ids,
     those whose text has a CRC-32 of 2 modulo 4, is held out from fitting. Only statistics of the
     text enter a score. Null and empty texts have statistics of zero and get a score like all
     others; without any label, all scores lie near one half. A null ``doc_id`` has no label and is not
-    held out. Other columns are ignored.
+    held out. ``row`` names a column of whole numbers to return too, which tells rows with the same
+    ``doc_id`` apart. Other columns are ignored.
     """
-    measured = checkpointed(document_statistics(documents))
+    numbers = [row] if row else []
+    measured = checkpointed(document_statistics(documents, *numbers))
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     measured = measured.withColumn("held_out", F.coalesce(remainder == 2, F.lit(False)))
     known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -173,6 +177,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
             if len(batch):
                 found = model.probability(_matrix(batch.column(1)))
                 columns = [batch.column(0), batch.column(2), pa.array(found), pa.array((found >= threshold).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "score", "predicted"])
+                names = ["doc_id", "held_out", "score", "predicted", *numbers]
+                yield pa.RecordBatch.from_arrays(columns + batch.columns[3:], names=names)
 
-    return measured.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int")
+    schema = ", ".join(["doc_id long, held_out boolean, score double, predicted int", *(f"`{x}` long" for x in numbers)])
+    return measured.select("doc_id", "x", "held_out", *numbers).mapInArrow(score, schema)
