@@ -19,28 +19,36 @@ _KINDS = {
 }
 
 
+def _same(conv: str, call: str) -> Column:
+    """Whether two columns name the same call as ``conv_id, call_id``; a missing conversation equals another."""
+    return F.col("conv_id").eqNullSafe(F.col(conv)) & (F.col("call_id") == F.col(call))
+
+
 def _steps(calls: DataFrame) -> DataFrame:
-    """``call_id, step``: how many calls must come before each; null inside or behind a cycle.
+    """``conv_id, call_id, step``: how many calls must come before each; null inside or behind a cycle.
 
     Each pass doubles the distance to the ancestor that a call knows, so the passes needed grow
     with the logarithm of the longest chain.
     """
-    own = calls.select("call_id", F.col("after").alias("up"))
-    exists = calls.select(F.col("call_id").alias("up"), F.lit(True).alias("known"))
-    linked = own.join(exists, "up", "left").select(
-        "call_id", F.when(F.col("known"), F.col("up")).alias("up"), F.when(F.col("known"), 1).otherwise(0).alias("step")
+    own = calls.select("conv_id", "call_id", F.col("after").alias("up"))
+    exists = calls.select(F.col("conv_id").alias("up_conv"), F.col("call_id").alias("up_id"), F.lit(True).alias("known"))
+    above_own = F.col("conv_id").eqNullSafe(F.col("up_conv")) & (F.col("up") == F.col("up_id"))
+    linked = own.join(exists, above_own, "left").select(
+        "conv_id", "call_id", F.when(F.col("known"), F.col("up")).alias("up"), F.when(F.col("known"), 1).otherwise(0).alias("step")
     )
     linked = checkpointed(linked)
     limit = linked.count()
     reach = 1
     while reach <= limit and not linked.filter("up is not null").isEmpty():
-        above = linked.select(F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("step").alias("more"))
-        linked = linked.join(above, "up", "left").select(
-            "call_id", F.col("next").alias("up"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")
+        above = linked.select(
+            F.col("conv_id").alias("up_conv"), F.col("call_id").alias("up_id"), F.col("up").alias("next"), F.col("step").alias("more")
+        )
+        linked = linked.join(above, above_own, "left").select(
+            "conv_id", "call_id", F.col("next").alias("up"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")
         )
         linked = checkpointed(linked)
         reach *= 2
-    return linked.select("call_id", F.when(F.col("up").isNull(), F.col("step")).alias("step"))
+    return linked.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("step")).alias("step"))
 
 
 def _problems(arguments: Column) -> Column:
@@ -64,9 +72,10 @@ def _problems(arguments: Column) -> Column:
 
 
 def _first_of_each(rows: DataFrame, *columns: str) -> DataFrame:
-    """The first row of each ``call_id`` by the given columns, and all rows without one."""
-    one = rows.filter("call_id is not null").groupBy("call_id").agg(F.min(F.struct(*columns)).alias("row"))
-    return one.select("call_id", "row.*").unionByName(rows.filter("call_id is null").select("call_id", *columns))
+    """The first row of each call of a conversation by the given columns, and all rows without a ``call_id``."""
+    key = ["conv_id", "call_id"]
+    one = rows.filter("call_id is not null").groupBy(*key).agg(F.min(F.struct(*columns)).alias("row"))
+    return one.select(*key, "row.*").unionByName(rows.filter("call_id is null").select(*key, *columns))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -79,31 +88,36 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     Sorting a conversation by ``step, turn, call_id`` puts each call behind the one that it uses.
     ``message`` is the linked exchange as canonical JSON: sorted keys, no spaces, plain numbers.
-    ``problems`` lists what is wrong, and is empty for a valid exchange. Of calls or results that
+    ``problems`` lists what is wrong, and is empty for a valid exchange. Ids hold within their
+    conversation; rows without a ``conv_id`` form one. Of calls or results of a conversation that
     share an id, the first by turn counts. A call without an id, or whose ``after`` names no call, is
     at step 0; one in or behind a cycle has no step. Other columns are ignored.
     """
-    calls = checkpointed(_first_of_each(calls, "turn", "conv_id", "name", "arguments", "after"))
-    results = _first_of_each(results, "turn", "conv_id", "content")
+    calls = checkpointed(_first_of_each(calls, "turn", "name", "arguments", "after"))
+    results = _first_of_each(results, "turn", "content")
     results = results.select(
-        F.col("call_id").alias("answer_id"), F.col("turn").alias("answer_turn"), F.col("conv_id").alias("answer_conv"), "content"
+        F.col("call_id").alias("answer_id"),
+        F.col("turn").alias("answer_turn"),
+        F.col("conv_id").alias("answer_conv"),
+        "content",
+        F.lit(True).alias("found"),
     )
     tools = tools.select(F.col("name").alias("tool"), "parameters", F.coalesce("required", F.array()).alias("required"))
-    steps = _steps(calls.filter("call_id is not null").select("call_id", "after"))
-    steps = steps.select(F.col("call_id").alias("step_id"), "step")
+    steps = _steps(calls.filter("call_id is not null").select("conv_id", "call_id", "after"))
+    steps = steps.select(F.col("conv_id").alias("step_conv"), F.col("call_id").alias("step_id"), "step")
 
     linked = (
         calls.withColumn("called", F.lit(True))
-        .join(steps, F.col("call_id") == F.col("step_id"), "left")
+        .join(steps, _same("step_conv", "step_id"), "left")
         .withColumn("step", F.when(F.col("call_id").isNull(), 0).otherwise(F.col("step")))
         .join(tools, F.col("name") == F.col("tool"), "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
         .withColumn("given", F.try_variant_get("parsed", "$", "map<string,variant>"))
         .withColumn("broken", _problems(F.col("given")))
         .drop("given", "parameters", "required")
-        .join(results, F.col("call_id") == F.col("answer_id"), "full")
+        .join(results, _same("answer_conv", "answer_id"), "full")
     )
-    called, answered = F.col("called").isNotNull(), F.col("answer_turn").isNotNull() | F.col("answer_conv").isNotNull() | F.col("answer_id").isNotNull()
+    called, answered = F.col("called").isNotNull(), F.col("found").isNotNull()
     also = lambda text, when: F.when(when, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
     problems = F.concat(
         F.coalesce("broken", F.array().cast("array<string>")),

@@ -64,3 +64,17 @@ def test_steps_of_a_long_chain_and_no_calls(spark):
     found = linked(spark, chain, [(1, 1, str(i), "ok") for i in range(70)])
     assert {r.call_id: r.step for r in found} == {str(i): i for i in range(70)}
     assert linked(spark, [], []) == []
+
+
+def test_conversations_that_number_their_calls_alike(spark):
+    convs = (1, 2, None)
+    calls = [(c, turn, f"call_{k}", "stop", "{}", after) for c in convs for turn, k, after in ((1, 0, None), (3, 1, "call_0"))]
+    calls.append((3, 1, "call_1", "stop", "{}", "call_0"))
+    results = [(c, 2 + 2 * k, f"call_{k}", f"{c} {k}") for c in convs for k in (0, 1)]
+    found = {(r.conv_id, r.call_id): r for r in linked(spark, calls, results)}
+    assert len(found) == 7
+    for c in convs:
+        for k in (0, 1):
+            row = found[c, f"call_{k}"]
+            assert (row.step, row.problems, json.loads(row.message)["result"]) == (k, [], f"{c} {k}")
+    assert (found[3, "call_1"].step, found[3, "call_1"].problems) == (0, ["no result"])
