@@ -2,73 +2,68 @@
 
 Each source's documents form blocks. Block ``k`` of a source with weight ``w`` may start at slot
 ``(k - 1) / w`` and must start before slot ``k / w``; taking the earliest deadline first keeps every
-source within one block of its share at any point of the mix. The schedule repeats after a fixed
-period, so it is worked out once for a period and applied to all blocks by a join.
+source within one block of its share at any point of the mix. The schedule is worked out block by
+block, a number for each, and applied to the documents by a join.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil, lcm
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a source that are numbered in one task.
 NUMBERED_TOGETHER = 50_000
+#: Blocks of a source whose slots share a row of the schedule.
+RUN_BLOCKS = 1024
+#: Schedules of up to so many blocks are sent to all tasks; larger ones are joined by shuffling.
+SENT_BLOCKS = 1 << 20
 
 
-def quotas(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Blocks of each source in a period: its share, rounded so that the sum is right."""
-    total = sum(weights.values())
-    exact = {s: w * period / total for s, w in weights.items()}
-    out = {s: max(1, floor(x)) for s, x in exact.items()}
-    while (short := period - sum(out.values())) != 0:
-        step = 1 if short > 0 else -1
-        able = [s for s in out if out[s] + step >= 1]
-        out[max(able, key=lambda s: (step * (exact[s] - out[s]), s))] += step
-    return out
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, array]:
+    """Slots of each source's blocks, by earliest deadline first.
 
-
-def pfair_slots(quota: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in one period, by earliest deadline first."""
-    period = sum(quota.values())
-    waiting = [(0, s, 1) for s in sorted(quota)]
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in quota}
-    heapq.heapify(waiting)
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (ceil(Fraction(k * period, quota[source])), source, k))
-        _, source, k = heapq.heappop(ready)
-        slots[source].append(slot)
-        if k < quota[source]:
-            heapq.heappush(waiting, (floor(Fraction(k * period, quota[source])), source, k + 1))
+    Weights enter as exact fractions, so no error adds up. When a source has no block left, the
+    others start anew, their weights in proportion. Sources of weight zero wait for all others.
+    """
+    exact = {s: Fraction(weights[s]) for s in blocks}
+    unit = lcm(*(x.denominator for x in exact.values()))
+    slots = {s: array("q") for s in blocks}
+    left, slot = {s for s, n in blocks.items() if n}, 0
+    while left:
+        share = {s: int(exact[s] * unit) for s in left if exact[s]} or dict.fromkeys(left, 1)
+        total, start = sum(share.values()), slot
+        waiting = [(0, s, 1) for s in sorted(share)]
+        ready: list[tuple[int, str, int]] = []
+        while share.keys() <= left:
+            while waiting and waiting[0][0] <= slot - start:
+                _, source, k = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-k * total // share[source]), source, k))
+            _, source, k = heapq.heappop(ready)
+            slots[source].append(slot)
+            slot += 1
+            heapq.heappush(waiting, (k * total // share[source], source, k + 1))
+            if len(slots[source]) == blocks[source]:
+                left.remove(source)
     return slots
 
 
-def schedule(blocks: dict[str, int], weights: dict[str, float], period: int = 1000) -> list[tuple]:
-    """Phases of the mix: ``source, first block, end block, first slot, period, slots``.
-
-    A phase ends with the last block of some source; the others go on, their weights in proportion.
-    """
-    left, done, start, out = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        size = max(period, 4 * len(left))
-        slots = pfair_slots(quotas({s: weights[s] for s in left}, size))
-        last = lambda s: (left[s] - 1) // len(slots[s]) * size + slots[s][(left[s] - 1) % len(slots[s])]
-        end = min(map(last, left)) + 1
-        for s in list(left):
-            taken = end // size * len(slots[s]) + sum(x < end % size for x in slots[s])
-            out.append((s, done[s], done[s] + taken, start, size, slots[s]))
-            done[s] += taken
-            left[s] -= taken
-            if not left[s]:
-                del left[s]
-        start += end
-    return out
+def _slot_table(slots: dict[str, array]) -> pa.Table:
+    """``of, run, slots``: the slots of each source's blocks, ``RUN_BLOCKS`` to a row."""
+    runs = [(s, at, own[at : at + RUN_BLOCKS]) for s, own in slots.items() for at in range(0, len(own), RUN_BLOCKS)]
+    offset = np.concatenate([[0], np.cumsum([len(x) for _, _, x in runs])]).astype(np.int32)
+    listed = pa.array(np.concatenate([np.empty(0, np.int64), *(np.frombuffer(x, np.int64) for _, _, x in runs)]))
+    return pa.table({
+        "of": pa.array([s for s, _, _ in runs], pa.string()),
+        "run": pa.array([at // RUN_BLOCKS for _, at, _ in runs], pa.int64()),
+        "slots": pa.ListArray.from_arrays(pa.array(offset), listed),
+    })
 
 
 def mix_sources(
@@ -88,10 +83,11 @@ def mix_sources(
     if weights is None:
         weights = {s: n ** (1 - evenness) for s, n in counts.items()}
     least = min(weights.values(), default=1.0)
-    plan = schedule({s: ceil(n / block) for s, n in counts.items()}, {s: weights.get(s, least) for s in counts})
-    phases = spark.createDataFrame(
-        plan, "of string, first_block long, end_block long, first_slot long, period long, slots array<long>"
-    )
+    blocks = {s: ceil(n / block) for s, n in counts.items()}
+    slots = schedule(blocks, {s: weights.get(s, least) for s in counts})
+    planned = spark.createDataFrame(_slot_table(slots))
+    if sum(blocks.values()) <= SENT_BLOCKS:
+        planned = F.broadcast(planned)
     parts = spark.createDataFrame(
         [(s, ceil(n / NUMBERED_TOGETHER)) for s, n in counts.items()], "source string, parts long"
     )
@@ -105,7 +101,6 @@ def mix_sources(
     rows = rows.withColumn("number", number).join(offsets, (F.col("source") == F.col("s")) & (F.col("part") == F.col("p")))
     nth = F.col("before") + F.col("number")
     rows = rows.select("doc_id", "source", F.floor(nth / block).alias("block"), (nth % block).alias("place"))
-    in_phase = (F.col("source") == F.col("of")) & (F.col("block") >= F.col("first_block")) & (F.col("block") < F.col("end_block"))
-    k, quota = F.col("block") - F.col("first_block"), F.size("slots")
-    slot = F.col("first_slot") + F.floor(k / quota) * F.col("period") + F.get("slots", (k % quota).cast("int"))
-    return rows.join(F.broadcast(phases), in_phase).select("doc_id", "source", slot.alias("slot"), "place")
+    in_run = (F.col("source") == F.col("of")) & (F.floor(F.col("block") / RUN_BLOCKS) == F.col("run"))
+    slot = F.get("slots", (F.col("block") % RUN_BLOCKS).cast("int"))
+    return rows.join(planned, in_run).select("doc_id", "source", slot.alias("slot"), "place")
