@@ -26,7 +26,26 @@ SPELLINGS = {
     "isation": "ization",
     "recognise": "recognize",
     "per cent": "percent",
+    "https": "http",
 }
+#: Title lines under which the license texts usually stand.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License", "The zlib License", "The zlib/libpng License"],
+    "Apache-2.0": ["Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", "Apache License\nVersion 2.0, January 2004"],
+    "GPL-2.0": ["GNU General Public License\nVersion 2, June 1991"],
+    "GPL-3.0": ["GNU General Public License\nVersion 3, 29 June 2007"],
+    "LGPL-3.0": ["GNU Lesser General Public License\nVersion 3, 29 June 2007"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
+    "CC0-1.0": ["Creative Commons Legal Code\nCC0 1.0 Universal", "CC0 1.0 Universal"],
+}
+#: Advice on how to apply a license follows this line, and is often left out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
 #: Short names of licenses in notices.
 NOTICE_NAMES = {
     "MIT": ["MIT License", "MIT"],
@@ -66,11 +85,16 @@ def _one_line(canonical_text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license, text`` of the license texts and notices that come with the library."""
+    """``license, text`` of the license texts and notices that come with the library.
+
+    Each text is there with and without its title, and with and without advice after its terms.
+    """
     folder = resources.files("dugout.llm") / "license_texts"
-    rows = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    texts += [(name, text[: text.index(TERMS_END)] + TERMS_END) for name, text in texts if TERMS_END in text]
+    rows = [(name, f"{title}\n\n{text}") for name, text in texts for title in TITLES.get(name, [])]
     rows += [(name, start.format(x)) for name, names in NOTICE_NAMES.items() for x in names for start in NOTICE_STARTS]
-    return spark.createDataFrame(sorted(rows), "license string, text string")
+    return spark.createDataFrame(sorted(texts) + sorted(rows), "license string, text string")
 
 
 def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> DataFrame:

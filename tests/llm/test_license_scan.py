@@ -1,5 +1,7 @@
 """License scan on small texts, some with odd rows."""
 
+from importlib import resources
+
 from pyspark.sql import functions as F
 
 from dugout.llm.license_scan import known_licenses, scan_licenses
@@ -41,3 +43,24 @@ def test_given_licenses(spark):
     own = spark.createDataFrame([("Own", "Do what\nyou like."), ("Blank", ""), ("Null", None)], "license string, text string")
     found = scan_licenses(frame(spark, [(1, "do WHAT you like"), (2, "")]), own).collect()
     assert {(r.doc_id, r.license) for r in found} == {(1, "Own"), (2, None)}
+
+
+def test_whole_files_with_their_titles(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (resources.files("dugout.llm") / "license_texts").iterdir()}
+    owner = "Copyright (c) 2020 Some One\nAll rights reserved.\n"
+    apache, terms_end = texts["Apache-2.0"], "END OF TERMS AND CONDITIONS"
+    files = {
+        "MIT": f"MIT License\n\n{owner}\n{texts['MIT']}",
+        "ISC": f"ISC License\n\n{owner}\n{texts['ISC']}",
+        "BSD-3-Clause": f"BSD 3-Clause License\n\n{owner}\n{texts['BSD-3-Clause']}",
+        "Apache-2.0": f"   Apache License\n  Version 2.0, January 2004\n  https://www.apache.org/licenses/\n\n{apache}",
+        "GPL-2.0": f"GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n{texts['GPL-2.0']}",
+        "GPL-3.0": f"GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n{texts['GPL-3.0']}",
+        "LGPL-3.0": f"GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n{texts['LGPL-3.0']}",
+        "MPL-2.0": f"Mozilla Public License Version 2.0\n=====\n\n{texts['MPL-2.0']}",
+        "CC0-1.0": f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{texts['CC0-1.0']}",
+    }
+    names = [*files, "Apache-2.0", "Apache-2.0"]
+    rows = list(enumerate([*files.values(), apache, apache[: apache.index(terms_end)] + terms_end]))
+    found = {r.doc_id: r.license for r in scan_licenses(frame(spark, rows)).collect()}
+    assert found == dict(enumerate(names))
