@@ -136,7 +136,18 @@ def ingest_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_team_codes(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.normalize_team_codes(Inputs(spark, root).table("game_feed"))
+    """Each distinct team value of the landed feeds, provider exports and stored tables with its code."""
+    i = Inputs(spark, root)
+    return ingest.normalize_team_codes({
+        "game_feed": (i.table("game_feed"), ["home_name", "away_name"]),
+        "boxscores": (i.table("boxscores"), ["teamInfo.home.abbreviation", "teamInfo.away.abbreviation"]),
+        "batting_export": (i.export("batting_export"), ["team"]),
+        "pitching_export": (i.export("pitching_export"), ["team"]),
+        "game_logs": (i.games, ["home_team", "away_team"]),
+        "pitcher_game_logs": (i.pitcher_logs, ["team"]),
+        "team_batting": (i.team_batting, ["team"]),
+        "schedules": (i.schedules, ["team"]),
+    })
 
 
 def scan_season_tables_job(spark: SparkSession, root: str) -> DataFrame:

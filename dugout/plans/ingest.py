@@ -9,6 +9,8 @@ of each row's date.  Nested arrays are flattened with `posexplode`, `filter` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -215,11 +217,13 @@ def ingest_coverage(game_feed: DataFrame) -> DataFrame:
     )
 
 
-def normalize_team_codes(game_feed: DataFrame) -> DataFrame:
-    """Each landed game's team names conformed to team codes; unknown names pass."""
-    return latest_landing(game_feed).select(
-        F.col("game_id").cast("string").alias("game_id"),
-        "home_name", "away_name",
-        team_code(F.col("home_name")).alias("home_team"),
-        team_code(F.col("away_name")).alias("away_team"),
-    )
+def normalize_team_codes(sources: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """`source, team, team_code`: each distinct team name or code as it stands in each source,
+    conformed to the team code; unknown values pass.  `sources` gives each one's rows and
+    the columns that hold teams."""
+    values = [
+        rows.select(F.lit(name).alias("source"), F.explode(F.array(*columns)).alias("team"))
+        for name, (rows, columns) in sources.items()
+    ]
+    teams = reduce(DataFrame.unionByName, values).where("team is not null").distinct()
+    return teams.withColumn("team_code", team_code(F.col("team")))

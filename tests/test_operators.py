@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from dugout import jobs
 from dugout.functions.scalars import (
     compass_point,
     eastern_clock_text,
@@ -182,3 +183,23 @@ def test_null_rate_profile_flags_above_ten_percent(spark):
     df2 = df.union(spark.createDataFrame([(None, None)], df.schema))
     prof2 = {r["feature"]: r for r in model.null_rate_profile(df2, ["a"]).collect()}
     assert prof2["a"]["flagged"]
+
+
+def test_team_values_of_every_source_are_conformed(spark, tmp_path):
+    root = str(tmp_path)
+    write = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    write("batting_export", [("KCR",), ("KCR",), ("- - -",), (None,)], "team string")
+    write("pitching_export", [("TBR",), ("SEA",)], "team string")
+    feed = spark.createDataFrame([("Kansas City Royals", "Nowhere")], "home_name string, away_name string")
+    feed.write.parquet(f"{root}/game_feed.parquet")
+    spark.createDataFrame([("WSN",)], "team string").write.parquet(f"{root}/schedules.parquet")
+    found = sorted(tuple(r) for r in jobs.normalize_team_codes(spark, root).collect())
+    assert found == [
+        ("batting_export", "- - -", "- - -"),
+        ("batting_export", "KCR", "KC"),
+        ("game_feed", "Kansas City Royals", "KC"),
+        ("game_feed", "Nowhere", "Nowhere"),
+        ("pitching_export", "SEA", "SEA"),
+        ("pitching_export", "TBR", "TB"),
+        ("schedules", "WSN", "WSH"),
+    ]
