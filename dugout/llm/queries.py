@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm.bpe_codec import decode_ids, encode_texts
 from dugout.llm.contamination import leaking_documents
 from dugout.llm.license_scan import scan_licenses
 from dugout.llm.mixing import mix_sources
@@ -79,3 +80,15 @@ def written_tokens(documents: DataFrame, order: list | None = None) -> DataFrame
     path = work_dir(spark, "tokens")
     write_token_shards(documents, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID, order)
     return token_digests(read_token_shards(spark, path))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = decode_ids(encode_texts(_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
