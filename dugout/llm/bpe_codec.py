@@ -268,9 +268,18 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = decoder(tokenizer)
         for batch in batches:
-            ids = batch.column(1)
-            counts = np.asarray(ids.value_lengths().fill_null(0))
-            texts = known.decode(np.asarray(ids.flatten().fill_null(-1)).astype(np.int64), counts)
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, texts.cast(pa.string())], names=["doc_id", "ids", "text"])
+            total = np.cumsum(np.asarray(batch.column(1).value_lengths().fill_null(0)), dtype=np.int64)
+            at = 0
+            while at < len(batch):
+                # Rows of DECODE_TOKENS at most, or one longer row.
+                before = total[at - 1] if at else 0
+                upto = max(at + 1, int(np.searchsorted(total, before + DECODE_TOKENS, "right")))
+                rows, ids = batch.slice(at, upto - at), batch.column(1).slice(at, upto - at)
+                counts = np.diff(total[at:upto], prepend=before)
+                texts = known.decode(np.asarray(ids.flatten().fill_null(-1)), counts)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), ids, texts.cast(pa.string())], names=["doc_id", "ids", "text"]
+                )
+                at = upto
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
