@@ -8,6 +8,7 @@ byte values, so two different words share one with a probability of about 2^-60.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,20 +23,22 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+
+
+@cache
+def _power_table(of: int) -> np.ndarray:
+    """The powers 0 .. SLICE_BYTES + 1 of a number, modulo 2^64."""
+    return _powers(of, SLICE_BYTES + 2)
+
+
+def _powers(of: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n - 1, of % 2**64, np.uint64)]))
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash base to the powers 0 .. n-1, and the inverses, modulo 2^64."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 2)
-        inverse = pow(_BASE, -1, 1 << 64)
-        _powers = tuple(
-            np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size - 1, b % 2**64, np.uint64)]))
-            for b in (_BASE, inverse)
-        )
-    return _powers[0][:n], _powers[1][:n]
+    """The hash base to the powers 0 .. n-1, and the inverses; only tables of usual size are kept."""
+    power = _power_table if n <= SLICE_BYTES + 2 else lambda of: _powers(of, n)
+    return power(_BASE)[:n], power(pow(_BASE, -1, 1 << 64))[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,7 +51,25 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair; ``values`` are uint64."""
+    """Hash of ``values[start:end]`` for each pair, both ascending; ``values`` are uint64 or bytes.
+
+    Long inputs are hashed in pieces, so that memory stays within a few times that of a slice.
+    """
+    if len(values) <= SLICE_BYTES:
+        return _piece_hashes(values, start, end)
+    out = np.empty(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        upto = max(at + 1, int(np.searchsorted(end, start[at] + SLICE_BYTES, "right")))
+        low, high = start[at], end[upto - 1]
+        out[at:upto] = _piece_hashes(values[low:high], start[at:upto] - low, end[at:upto] - low)
+        at = upto
+    return out
+
+
+def _piece_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    if values.dtype == np.uint8:
+        values = _BYTE_VALUES[values]
     power, inverse = _power_tables(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:-1], out=total[1:])

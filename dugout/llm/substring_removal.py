@@ -167,7 +167,7 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
         doc, at, length, part, data = (binary_values(rows.column(k), kind) for k, kind in _SEGMENTS.items())
         length = length.astype(np.int64)
         start = np.cumsum(length) - length
-        whole = scan.range_hashes(scan.byte_values(data), start, start + length)
+        whole = scan.range_hashes(data, start, start + length)
         _, same = np.unique(whole, return_inverse=True)
         earliest = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
         np.minimum.at(earliest, same, doc)
