@@ -510,11 +510,24 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
     return model.training_set(_stored_rows(spark, root))
 
 
-def median_impute(spark: SparkSession, root: str) -> DataFrame:
+def one_hot_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """The training rows with an indicator column per known hand and wind direction."""
     from dugout.plans import model
 
+    return model.plain_names(model.one_hot_fixed(training_set(spark, root)))
+
+
+def median_impute(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:
+    """Fit the training medians, store them with the published model and read them back."""
+    from dugout.plans import model
+
+    model_root = model_root or _models_of(spark, root)
     rows = model.training_set(_stored_rows(spark, root))
-    return model.exact_medians(rows, schemas.NUMERIC_FEATURES)
+    model.publish_medians(
+        spark, model_root, model.medians_dict(model.exact_medians(rows, schemas.NUMERIC_FEATURES))
+    )
+    _, medians = model.published_inputs(spark, model_root)
+    return spark.createDataFrame([(c, medians[c]) for c in schemas.NUMERIC_FEATURES], "feature string, median double")
 
 
 def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
@@ -550,12 +563,28 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("game_id", "p_home_win")
 
 
+def _models_of(spark: SparkSession, root: str) -> str:
+    """Where weekly training publishes the models of these tables, and daily runs find them."""
+    from dugout.sources.tables import kept_dir
+
+    return kept_dir(spark, "models", root)
+
+
 def gated_training(spark: SparkSession, root: str, model_root: str | None = None) -> DataFrame:
     from dugout.plans import model
-    from dugout.sources.tables import work_dir
 
-    model_root = model_root or work_dir(spark, "models")
-    return model.gated_training(spark, _stored_rows(spark, root), model_root)
+    return model.gated_training(spark, _stored_rows(spark, root), model_root or _models_of(spark, root))
+
+
+def _ready_model(spark: SparkSession, root: str, store: str, model_root: str | None) -> str:
+    """Where the published model lies; trains and publishes one only if there is none yet."""
+    from dugout.plans import model
+    from dugout.sources.feature_store import read_features
+
+    model_root = model_root or _models_of(spark, root)
+    if model.published_model(spark, model_root) is None:
+        model.gated_training(spark, read_features(spark, store), model_root)
+    return model_root
 
 
 def publish_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
@@ -576,18 +605,52 @@ def publish_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def score_games(spark: SparkSession, root: str, game_date: str | None = None) -> DataFrame:
-    """Home-win probabilities of one date's stored games with the model that weekly
-    training published."""
+def align_for_scoring(
+    spark: SparkSession, root: str, game_date: str | None = None, store: str | None = None, model_root: str | None = None
+) -> DataFrame:
+    """One date's stored feature rows as the inputs of the published model, in its order.
+    Nulls are filled with the medians stored with the model, which are fitted if there are
+    none yet."""
     from dugout.plans import model
     from dugout.sources.feature_store import read_features
-    from dugout.sources.tables import work_dir
 
-    store = _features_store(spark, root)
-    model_root = work_dir(spark, "models")
-    model.gated_training(spark, read_features(spark, store), model_root)
-    day = read_features(spark, store, game_date or daily_dates()[1])
-    return model.score_rows(spark, model_root, day)
+    model_root = model_root or _models_of(spark, root)
+    if model.published_inputs(spark, model_root) is None and model.published_model(spark, model_root) is None:
+        median_impute(spark, root, model_root)
+    names, medians = model.published_inputs(spark, model_root) or (schemas.MODEL_INPUTS, {})
+    day = read_features(spark, store or _features_store(spark, root), game_date or daily_dates()[1])
+    return model.plain_names(model.align_for_scoring(day, names, medians).drop("game_date", schemas.LABEL))
+
+
+def score_games(
+    spark: SparkSession, root: str, game_date: str | None = None, store: str | None = None, model_root: str | None = None
+) -> DataFrame:
+    """Home-win probabilities of one date's stored games with the published model.  `store`
+    (feature rows) and `model_root` name what earlier jobs left; without a store, features
+    are computed, and without any published model, one is trained."""
+    from dugout.plans import model
+    from dugout.sources.feature_store import read_features
+
+    store = store or _features_store(spark, root)
+    model_root = _ready_model(spark, root, store, model_root)
+    return model.score_rows(spark, model_root, read_features(spark, store, game_date or daily_dates()[1]))
+
+
+def daily_model_review(
+    spark: SparkSession, root: str, store: str | None = None, model_root: str | None = None
+) -> DataFrame:
+    """Day by day, how well the published model's probabilities matched the held-out games."""
+    from dugout.operators.temporal import chronological_split
+    from dugout.plans import model
+    from dugout.sources.feature_store import read_features
+
+    store = store or _features_store(spark, root)
+    model_root = _ready_model(spark, root, store, model_root)
+    rows = chronological_split(
+        model.training_set(read_features(spark, store)), "game_date", "game_id", model.HOLDOUT_RATIO
+    ).where("split = 'validation'")
+    scored = model.score_rows(spark, model_root, rows).join(rows.select("game_id", schemas.LABEL), "game_id")
+    return model.daily_review(scored)
 
 
 def scoring_diagnostics(spark: SparkSession, root: str, game_date: str | None = None) -> DataFrame:
@@ -604,12 +667,14 @@ def scoring_diagnostics(spark: SparkSession, root: str, game_date: str | None =
     return model.scoring_diagnostics(batch, schemas.MODEL_INPUTS, medians)
 
 
-def daily_scoring_run(spark: SparkSession, root: str, game_date: str | None = None) -> DataFrame:
+def daily_scoring_run(
+    spark: SparkSession, root: str, game_date: str | None = None, store: str | None = None, model_root: str | None = None
+) -> DataFrame:
     """The daily scoring job: the day's stored features, the published model, aligned
     inputs, probabilities, the day's slate and the report rows."""
     from dugout.plans import report
 
-    scored = score_games(spark, root, game_date)
+    scored = score_games(spark, root, game_date, store, model_root)
     slate = report.build_slate(Inputs(spark, root).table("game_feed"))
     return report.prediction_report(scored, slate)
 

@@ -8,6 +8,7 @@ copy first, so a plan never overwrites files it is still reading.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -40,9 +41,9 @@ def read_table(
         raise
 
 
-def work_dir(spark: SparkSession, label: str) -> str:
-    """A new directory name for one run's outputs under the cluster's shared checkpoint
-    folder.  Where the session names none (a local test session), a local one is set."""
+def _shared_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder.  Where the session names none (a local test
+    session), a local one is set."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
@@ -51,7 +52,17 @@ def work_dir(spark: SparkSession, label: str) -> str:
 
         root = tempfile.mkdtemp(prefix="dugout-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/dugout-{label}-{uuid.uuid4().hex[:12]}"
+    return root.rstrip("/")
+
+
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A new directory name for one run's outputs under the shared checkpoint folder."""
+    return f"{_shared_root(spark)}/dugout-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_dir(spark: SparkSession, label: str, root: str) -> str:
+    """The directory in which all runs over the tables of `root` keep something in common."""
+    return f"{_shared_root(spark)}/dugout-{label}-of-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
