@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dugout import schemas
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 # Full team names as the schedule feed spells them, and their team codes.
 TEAM_NAME_CODES = {
@@ -61,17 +62,29 @@ def team_code(c: Column) -> Column:
     return F.coalesce(F.try_element_at(_lookup(codes), c), c)
 
 
+def stripped(c: Column) -> Column:
+    """Text without white space at either end, tabs and line ends included."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def is_integer(c: Column) -> Column:
+    """Whether text is an optional sign and digits after trimming; null isn't."""
+    return F.coalesce(stripped(c).rlike(_INTEGER_TEXT), F.lit(False))
+
+
+def is_decimal(c: Column) -> Column:
+    """Whether text is a plain decimal number after trimming; null, 'NaN' and '-' aren't."""
+    return F.coalesce(stripped(c).rlike(_DECIMAL_TEXT), F.lit(False))
+
+
 def lenient_int(c: Column) -> Column:
-    """Text as an integer when it is an optional sign and digits after trimming, else 0."""
-    text = F.trim(c)
-    return F.coalesce(
-        F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint")), F.lit(0).cast("bigint")
-    )
+    """Text as an integer where it is one, else 0."""
+    return F.coalesce(F.when(is_integer(c), stripped(c).try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def lenient_float(c: Column) -> Column:
     """Text as a decimal number, else 0.0 ('5.2' stays 5.2, not five and two thirds)."""
-    return F.coalesce(F.trim(c).try_cast("double"), F.lit(0.0))
+    return F.coalesce(F.when(is_decimal(c), stripped(c).try_cast("double")), F.lit(0.0))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

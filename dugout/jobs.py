@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from dugout import schemas
 from dugout.operators.reshape import games_to_team_sides as unpivot_sides
-from dugout.operators.reshape import keep_last
+from dugout.operators.reshape import LANDED, keep_last
 from dugout.operators.temporal import asof_join_backward
 from dugout.plans import features as feat
 from dugout.plans import ingest, snapshots, weather
-from dugout.sources.tables import read_table, scan_season_tables, table_path
+from dugout.sources.tables import checkpointed, read_table, scan_season_tables, table_path
 
 
 STORED_TABLES = {"game_logs", "pitcher_game_logs", "team_batting", "schedules"}
@@ -80,6 +80,40 @@ class Inputs:
         )
 
 
+class StoredInputs:
+    """The eight stored tables of a season store, as feature jobs read them."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        (
+            self.games, self.pitcher_logs, self.team_batting, self.schedules,
+            self.pitcher_stats, self.splits, self.parks, self.game_weather,
+        ) = (
+            read_table(spark, store, name)
+            for name in (
+                "game_logs", "pitcher_game_logs", "team_batting", "schedules",
+                "pitcher_stats", "team_batting_splits", "park_factors", "weather",
+            )
+        )
+
+
+def _upserted(spark: SparkSession, name: str, rows: DataFrame, store: str | None) -> DataFrame:
+    """Upsert built rows into a table of `store` (a new one by default) and return them."""
+    from dugout.sources.tables import upsert_table, work_dir
+
+    rows = checkpointed(rows)
+    upsert_table(spark, store or work_dir(spark, "store"), name, rows, schemas.TABLE_KEYS[name])
+    return rows.drop(LANDED)
+
+
+def _replaced(spark: SparkSession, name: str, rows: DataFrame, store: str | None) -> DataFrame:
+    """Replace the seasons of a provider snapshot in `store` (a new one by default)."""
+    from dugout.sources.tables import replace_season_snapshot, work_dir
+
+    rows = checkpointed(rows)
+    replace_season_snapshot(spark, store or work_dir(spark, "store"), name, rows, schemas.table_schema(name))
+    return rows
+
+
 # ------------------------------------------------------------------ ingestion
 
 
@@ -87,13 +121,15 @@ def flatten_probable_pitchers(spark: SparkSession, root: str) -> DataFrame:
     return ingest.flatten_probable_pitchers(Inputs(spark, root).table("probable_feed"))
 
 
-def build_game_logs(spark: SparkSession, root: str) -> DataFrame:
+def build_game_logs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     i = Inputs(spark, root)
-    return ingest.build_game_logs(i.table("game_feed"), i.table("probable_feed"))
+    rows = ingest.build_game_logs(i.table("game_feed"), i.table("probable_feed"))
+    return _upserted(spark, "game_logs", rows, store)
 
 
-def build_team_schedules(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.build_team_schedules(Inputs(spark, root).table("game_feed"))
+def build_team_schedules(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    rows = ingest.build_team_schedules(Inputs(spark, root).table("game_feed"))
+    return _upserted(spark, "schedules", rows, store)
 
 
 def _completed_boxes(i: Inputs) -> DataFrame:
@@ -106,24 +142,60 @@ def completed_game_boxscores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def flatten_pitcher_lines(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.flatten_pitcher_lines(_completed_boxes(Inputs(spark, root)))
+def flatten_pitcher_lines(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    rows = ingest.flatten_pitcher_lines(_completed_boxes(Inputs(spark, root)))
+    return _upserted(spark, "pitcher_game_logs", rows, store)
+
+
+def flatten_team_batting(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    rows = ingest.flatten_team_batting(_completed_boxes(Inputs(spark, root)))
+    return _upserted(spark, "team_batting", rows, store)
 
 
-def flatten_team_batting(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.flatten_team_batting(_completed_boxes(Inputs(spark, root)))
+def harmonize_pitcher_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _replaced(spark, "pitcher_stats", Inputs(spark, root).pitcher_stats, store)
 
 
-def harmonize_pitcher_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).pitcher_stats
+def build_batting_splits(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _replaced(spark, "team_batting_splits", Inputs(spark, root).splits, store)
 
 
-def build_batting_splits(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).splits
+def normalize_park_factors(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    from dugout.sources.tables import replace_whole_table, work_dir
 
+    rows = checkpointed(Inputs(spark, root).parks)
+    store = store or work_dir(spark, "store")
+    replace_whole_table(spark, store, "park_factors", rows, schemas.table_schema("park_factors"))
+    return rows
 
-def normalize_park_factors(spark: SparkSession, root: str) -> DataFrame:
-    return Inputs(spark, root).parks
+
+def crosswalk_pitcher_stats(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Season pitching stats under league pitcher ids, stored by season; export rows without
+    a league id go to the table `unmapped_pitcher_stats` beside them."""
+    from dugout.sources.tables import replace_season_snapshot, work_dir
+
+    i = Inputs(spark, root)
+    store = store or work_dir(spark, "store")
+    mapped, unmapped = snapshots.crosswalk_pitcher_stats(i.export("pitching_export"), i.table("pitcher_register"))
+    schema = schemas.table_schema("pitcher_stats")
+    replace_season_snapshot(spark, store, "unmapped_pitcher_stats", unmapped, schema)
+    return _replaced(spark, "pitcher_stats", mapped, store)
+
+
+def fill_pitcher_handedness(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stored pitcher lines with missing hands filled from the pitcher register, written back.
+    Without a `store` that holds the lines, they come from the root and go to a new one."""
+    from dugout.sources.tables import work_dir, write_seasons
+
+    i = Inputs(spark, root, store)
+    rows = checkpointed(ingest.fill_pitcher_handedness(i.pitcher_logs, i.table("pitcher_register")))
+    write_seasons(spark, rows, store or work_dir(spark, "store"), "pitcher_game_logs")
+    return rows
+
+
+def audit_landed_games(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return ingest.audit_landed_games(i.table("game_feed"), i.table("probable_feed"), i.table("boxscores"))
 
 
 def upsert_keep_last(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +219,7 @@ def normalize_team_codes(spark: SparkSession, root: str) -> DataFrame:
         "pitcher_game_logs": (i.pitcher_logs, ["team"]),
         "team_batting": (i.team_batting, ["team"]),
         "schedules": (i.schedules, ["team"]),
-    })
+    }, i.table("team_aliases"))
 
 
 def scan_season_tables_job(spark: SparkSession, root: str) -> DataFrame:
@@ -169,6 +241,13 @@ def build_game_weather(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).game_weather.drop("season")
 
 
+def first_pitch_weather(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return weather.first_pitch_weather(
+        i.table("game_feed"), i.table("venue_feed"), i.table("hourly_observations"), i.table("park_orientation")
+    )
+
+
 def attach_weather(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return feat.attach_weather(i.games, i.game_weather).select(
@@ -320,7 +399,7 @@ def context_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.context_features(i.games, i.parks, i.game_weather, i.schedules)
 
 
-def compute_game_features(i: Inputs, on_date: str | None = None) -> DataFrame:
+def compute_game_features(i: Inputs | StoredInputs, on_date: str | None = None) -> DataFrame:
     return feat.game_features(
         i.games, i.pitcher_logs, i.team_batting, i.schedules, i.pitcher_stats, i.splits,
         i.parks, i.game_weather, on_date=on_date,
@@ -429,6 +508,71 @@ def backfill_season(spark: SparkSession, root: str, season: int | None = None) -
     return ingest.ingest_coverage(feed).where(F.col("season") == season)
 
 
+def rebuild_season_features(
+    spark: SparkSession, root: str, season: int, store: str | None = None
+) -> DataFrame:
+    """Load one season from landed payloads and exports into the eight stored tables, with
+    team and pitcher ids conformed, and compute its feature rows from what was stored.
+    Without a `store`, the tables start empty."""
+    from dugout.plans import loading
+    from dugout.sources.tables import work_dir
+
+    store = store or work_dir(spark, "rebuilt")
+    i = Inputs(spark, root)
+    aliases, register = i.table("team_aliases"), i.table("pitcher_register")
+    feed = i.table("game_feed").where(ingest.season_of(F.col("game_date")) == season)
+    feed = ingest.conformed(feed, ["home_name", "away_name"], aliases)
+    built = loading.built_game_tables(feed, i.table("probable_feed"), i.table("boxscores"))
+    for name in ("team_batting", "pitcher_game_logs"):
+        built[name] = ingest.conformed(built[name], ["team"], aliases)
+    built["pitcher_game_logs"] = ingest.fill_pitcher_handedness(built["pitcher_game_logs"], register)
+    for name, rows in built.items():
+        _upserted(spark, name, rows, store)
+
+    of_season = F.col("season") == season
+    stats = snapshots.crosswalk_pitcher_stats(i.export("pitching_export"), register)[0]
+    _replaced(spark, "pitcher_stats", stats.where(of_season), store)
+    splits = snapshots.build_batting_splits(i.export("batting_export").where(of_season))
+    _replaced(spark, "team_batting_splits", ingest.conformed(splits, ["team"], aliases), store)
+    normalize_park_factors(spark, root, store)
+    loading.ingest_weather(spark, store, i.table("venue_feed"), i.table("observations"), [season])
+
+    rows = checkpointed(compute_game_features(StoredInputs(spark, store)).where(F.year("game_date") == season))
+    loading.refresh_features(spark, store, rows)
+    return rows
+
+
+def refresh_features_daily_labels(spark: SparkSession, root: str, today: str) -> DataFrame:
+    """The daily feature refresh of `today` and of the next day, with the landings up to then
+    ingested between: each stored game's date and label after either run, null before it was
+    stored.  Games of `today` that have been played get their label in the second run."""
+    from dugout.plans import loading
+    from dugout.sources.feature_store import read_features
+    from dugout.sources.tables import work_dir
+
+    i = Inputs(spark, root)
+    features, tables = work_dir(spark, "features"), work_dir(spark, "store")
+    tomorrow = (dt.date.fromisoformat(today) + dt.timedelta(days=1)).isoformat()
+
+    def state(run: str) -> DataFrame:
+        return checkpointed(read_features(spark, features).select(
+            "game_id", F.col("game_date").alias(f"{run}_date"), F.col(schemas.LABEL).alias(f"{run}_label")
+        ))
+
+    loading.refresh_features(spark, features, compute_game_features(i), daily_dates(today))
+    first = state("first")
+    loading.import_tables(spark, root, tables)
+    landed = F.col("batch_id") <= int(tomorrow.replace("-", ""))
+    loading.ingest_landed(
+        spark, tables, *(i.table(feed).where(landed) for feed in ("game_feed", "probable_feed", "boxscores"))
+    )
+    stored = Inputs(spark, root, store=tables)
+    loading.refresh_features(spark, features, compute_game_features(stored), daily_dates(tomorrow))
+    return state("second").join(first, "game_id", "left").select(
+        "game_id", "first_date", "first_label", "second_date", "second_label"
+    )
+
+
 def _features_store(spark: SparkSession, root: str) -> str:
     """A feature store holding every stored game's feature row."""
     from dugout.plans import loading

@@ -7,16 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Tells in which order rows landed, where several of one landing share a key.
+LANDED = "_landed"
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], ties: bool = True) -> DataFrame:
     """One row per key: the row with the greatest `order` tuple, all columns unchanged.
+    Among equal ones the greatest row wins; without `ties`, they must be copies, and only
+    `order` is compared, so that a large payload is shuffled once.
 
     A `max_by` aggregate is combined map-side, so a hot key costs one partial row per
     task rather than one task holding the whole key."""
     rest = [c for c in df.columns if c not in keys]
     if not rest:
         return df.select(*keys).distinct()
-    ordered = [F.col(c) for c in order] + [F.col(c) for c in rest if c not in order]
+    ordered = [F.col(c) for c in order] + [F.col(c) for c in rest if ties and c not in order]
     kept = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*ordered)).alias("_kept")
     )
@@ -26,7 +31,8 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Union old and new rows by column name and keep one row per key, new rows winning.
+    """Union old and new rows by column name and keep one row per key, new rows winning and,
+    of several new ones, the last by `LANDED` where they have that column.
 
     Incoming rows are cast to the existing schema first, so a type conflict fails at
     the cast rather than deep inside a union.  Columns missing on one side are null."""
@@ -37,12 +43,13 @@ def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
             else F.lit(None).cast(f.dataType).alias(f.name)
             for f in existing.schema.fields
         ],
-        *[F.col(c) for c in incoming.columns if c not in existing.columns],
+        *[F.col(c) for c in incoming.columns if c not in existing.columns and c != LANDED],
+        (F.col(LANDED) if LANDED in incoming.columns else F.lit(0)).alias(LANDED),
     )
     both = existing.withColumn("_batch", F.lit(0)).unionByName(
         aligned.withColumn("_batch", F.lit(1)), allowMissingColumns=True
     )
-    return keep_last(both, keys, ["_batch"]).drop("_batch")
+    return keep_last(both, keys, ["_batch", LANDED]).drop("_batch", LANDED)
 
 
 def games_to_team_sides(games: DataFrame, carry: Sequence[str] = ("game_id", "game_date", "season")) -> DataFrame:

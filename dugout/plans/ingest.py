@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout import schemas
-from dugout.functions.scalars import lenient_float, lenient_int, team_code
-from dugout.operators.reshape import keep_last
-
+from dugout.functions.scalars import is_decimal, is_integer, lenient_float, lenient_int, stripped, team_code
+from dugout.operators.reshape import LANDED, keep_last
 
 
 def counted() -> F.Column:
@@ -116,7 +115,7 @@ def completed_game_boxscores(game_feed: DataFrame, boxscores: DataFrame) -> Data
         "game_date",
         season_of(F.col("game_date")).alias("season"),
     )
-    boxes = keep_last(boxscores, ["game_id"], ["batch_id", "pos"])
+    boxes = keep_last(boxscores, ["game_id"], ["batch_id", "pos"], ties=False)
     return done.join(boxes, "game_id", "inner")
 
 
@@ -130,12 +129,13 @@ def _is_person(entry) -> F.Column:
 
 def flatten_pitcher_lines(boxes: DataFrame) -> DataFrame:
     """One stat line per pitcher appearance of the chosen box scores: header entries
-    (person 0 or null) dropped, the first remaining pitcher is the starter."""
+    (person 0 or null) dropped, the first remaining pitcher is the starter.  `_landed`
+    orders the lines of a game, home before away."""
     per_side = []
-    for side in ("home", "away"):
+    for nth, side in enumerate(("home", "away")):
         per_side.append(
             boxes.select(
-                "game_id", "game_date", "season", _side_team(side).alias("team"),
+                "game_id", "game_date", "season", _side_team(side).alias("team"), F.lit(nth * 10_000).alias("first"),
                 F.posexplode(F.filter(F.col(f"{side}Pitchers"), _is_person)).alias("n", "e"),
             )
         )
@@ -155,14 +155,16 @@ def flatten_pitcher_lines(boxes: DataFrame) -> DataFrame:
         lenient_int(F.col("e.hr")).alias("home_runs_allowed"),
         lenient_int(F.col("e.p")).alias("pitches"),
         (h + bb + k).alias("batters_faced"),
+        (F.col("first") + F.col("n")).alias(LANDED),
     )
 
 
 def flatten_team_batting(boxes: DataFrame) -> DataFrame:
     """One batting line per side of the chosen box scores: totals as lenient integers,
-    doubles and triples summed over real batters, PA = AB + BB."""
+    doubles and triples summed over real batters, PA = AB + BB.  `_landed` puts the home
+    side first."""
     per_side = []
-    for side in ("home", "away"):
+    for nth, side in enumerate(("home", "away")):
         totals = F.col(f"{side}BattingTotals")
         batters = F.filter(F.col(f"{side}Batters"), _is_person)
 
@@ -178,7 +180,7 @@ def flatten_team_batting(boxes: DataFrame) -> DataFrame:
 
         per_side.append(
             boxes.select(
-                _side_team(side).alias("team"), "game_id", "game_date", "season",
+                _side_team(side).alias("team"), "game_id", "game_date", "season", F.lit(nth).alias(LANDED),
                 total("ab").alias("at_bats"), total("h").alias("hits"),
                 summed("doubles").alias("doubles"), summed("triples").alias("triples"),
                 total("hr").alias("home_runs"), total("k").alias("strikeouts"),
@@ -189,7 +191,7 @@ def flatten_team_batting(boxes: DataFrame) -> DataFrame:
     return lines.select(
         "team", "game_id", "game_date", "season",
         (F.col("at_bats") + F.col("walks")).alias("plate_appearances"),
-        "at_bats", "hits", "doubles", "triples", "home_runs", "strikeouts", "walks",
+        "at_bats", "hits", "doubles", "triples", "home_runs", "strikeouts", "walks", LANDED,
     )
 
 
@@ -217,7 +219,78 @@ def ingest_coverage(game_feed: DataFrame) -> DataFrame:
     )
 
 
-def normalize_team_codes(sources: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+def conformed(rows: DataFrame, columns: list[str], aliases: DataFrame) -> DataFrame:
+    """`rows` with the team names and codes in `columns` replaced by the league's team codes.
+
+    An alias counts if all its rows in `aliases(alias, team_code)` name one code; other
+    values go through the built-in code list, and pass where that lacks them too.  White
+    space around a value doesn't matter."""
+    known = aliases.where("alias is not null and team_code is not null").groupBy(stripped(F.col("alias")).alias("_alias"))
+    known = known.agg(F.min("team_code").alias("_code"), F.max("team_code").alias("_other"))
+    known = known.where("_code = _other").drop("_other")
+    for c in columns:
+        value = stripped(F.col(c))
+        listed = F.when(team_code(value) != value, team_code(value))
+        rows = rows.withColumn("_alias", value).join(known, "_alias", "left").withColumn(
+            c, F.coalesce(F.col("_code"), listed, F.col(c))
+        ).drop("_alias", "_code")
+    return rows
+
+
+def fill_pitcher_handedness(lines: DataFrame, register: DataFrame) -> DataFrame:
+    """Pitcher lines with missing hands filled from the register.  A hand that is L or R stays;
+    any other becomes the register's, or '' where its rows name none or both."""
+    hands = register.where(F.col("throws").isin("L", "R") & F.col("pitcher_id").isNotNull())
+    hands = hands.groupBy("pitcher_id").agg(F.min("throws").alias("_hand"), F.max("throws").alias("_other"))
+    filled = lines.join(hands.where("_hand = _other").drop("_other"), "pitcher_id", "left").withColumn(
+        "handedness",
+        F.when(F.col("handedness").isin("L", "R"), F.col("handedness")).otherwise(F.coalesce("_hand", F.lit(""))),
+    )
+    return filled.select(*lines.columns)
+
+
+def audit_landed_games(game_feed: DataFrame, probable_feed: DataFrame, boxscores: DataFrame) -> DataFrame:
+    """`game_id, problem, side, game_date`: what ingestion fills with zeros or blanks in each
+    completed game, found in one pass over the games, so that it can be fetched again."""
+    done = latest_landing(game_feed).where(counted() & (F.col("status") == "Final")).select(
+        F.col("game_id").cast("string").alias("game_id"), "game_date", "home_score", "away_score"
+    )
+    boxes = keep_last(boxscores, ["game_id"], ["batch_id", "pos"], ties=False)
+    rows = done.join(boxes, "game_id", "left").join(flatten_probable_pitchers(probable_feed), "game_id", "left")
+    has_box = F.col("batch_id").isNotNull()
+    totals, counts = ["ab", "h", "hr", "bb", "k"], ["h", "er", "bb", "k", "hr", "p"]
+
+    def any_bad(entry, fields: list[str]) -> F.Column:
+        return reduce(lambda a, b: a | b, [~is_integer(entry[f]) for f in fields])
+
+    def bad_number(side: str) -> F.Column:
+        entry = F.col(f"{side}BattingTotals")
+        pitchers = F.exists(
+            F.filter(F.col(f"{side}Pitchers"), _is_person), lambda e: any_bad(e, counts) | ~is_decimal(e["ip"])
+        )
+        return (entry.isNotNull() & any_bad(entry, totals)) | F.coalesce(pitchers, F.lit(False))
+
+    checks = {
+        "no_boxscore": lambda side: ~has_box,
+        "no_score": lambda side: F.col(f"{side}_score").isNull(),
+        "no_starter": lambda side: F.coalesce(F.col(f"{side}_sp_id"), F.lit("")) == "",
+        "no_team_code": lambda side: has_box & (_side_team(side) == ""),
+        "no_totals": lambda side: has_box & F.col(f"{side}BattingTotals").isNull(),
+        "no_pitchers": lambda side: has_box
+        & (F.coalesce(F.size(F.filter(F.col(f"{side}Pitchers"), _is_person)), F.lit(0)) <= 0),
+        "bad_number": lambda side: has_box & bad_number(side),
+    }
+    found = F.array(*[
+        F.struct(F.lit(name).alias("problem"), check("home").alias("home"), check("away").alias("away"))
+        for name, check in checks.items()
+    ])
+    side = F.when(F.col("home") & F.col("away"), "both").when(F.col("home"), "home").otherwise("away")
+    return rows.select("game_id", "game_date", F.inline(found)).where("home or away").select(
+        "game_id", "problem", side.alias("side"), "game_date"
+    )
+
+
+def normalize_team_codes(sources: dict[str, tuple[DataFrame, list[str]]], aliases: DataFrame) -> DataFrame:
     """`source, team, team_code`: each distinct team name or code as it stands in each source,
     conformed to the team code; unknown values pass.  `sources` gives each one's rows and
     the columns that hold teams."""
@@ -226,4 +299,4 @@ def normalize_team_codes(sources: dict[str, tuple[DataFrame, list[str]]]) -> Dat
         for name, (rows, columns) in sources.items()
     ]
     teams = reduce(DataFrame.unionByName, values).where("team is not null").distinct()
-    return teams.withColumn("team_code", team_code(F.col("team")))
+    return conformed(teams.withColumn("team_code", F.col("team")), ["team_code"], aliases)

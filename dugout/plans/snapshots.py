@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.scalars import team_code
+from dugout.operators.reshape import keep_last
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,8 @@ def _first_present(df: DataFrame, *candidates: str) -> str | None:
     return None
 
 
-def harmonize_pitcher_stats(export: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Map a pitching export to (pitcher_id, season, siera, fip, xfip, k_pct, bb_pct).
+def harmonize_pitcher_stats(export: DataFrame, *extra: F.Column) -> tuple[DataFrame, list[str]]:
+    """Map a pitching export to (pitcher_id, season, siera, fip, xfip, k_pct, bb_pct, *extra).
     Returns the rows and the expected columns the export lacked."""
     by_clean = {}
     for c in export.columns:
@@ -54,10 +55,29 @@ def harmonize_pitcher_stats(export: DataFrame) -> tuple[DataFrame, list[str]]:
         pick("idfg", "bigint").cast("string").alias("pitcher_id"),
         pick("season", "bigint").alias("season"),
         *[pick(c, "double").alias(c) for c in PITCHER_STAT_COLUMNS],
+        *extra,
     )
     return rows, missing
 
 
+def crosswalk_pitcher_stats(export: DataFrame, register: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The provider's season stats under league pitcher ids, and the export rows left out.
+
+    A provider id is mapped if its register rows name exactly one league id.  Where several
+    rows lead to one season and pitcher, a traded pitcher's total (team '- - -') goes first."""
+    named = register.where("idfg is not null and pitcher_id is not null").groupBy("idfg").agg(
+        F.min("pitcher_id").alias("league_id"), F.max("pitcher_id").alias("_other")
+    )
+    named = named.where("league_id = _other").select(F.col("idfg").cast("string").alias("pitcher_id"), "league_id")
+    team = _first_present(export, "Team", "Tm", "team")
+    total = (F.col(f"`{team}`") == "- - -") if team else F.lit(False)
+    rows = harmonize_pitcher_stats(export, F.coalesce(total, F.lit(False)).alias("_total"))[0]
+    rows = rows.join(named, "pitcher_id", "left")
+    mapped = rows.where("league_id is not null").withColumn("pitcher_id", F.col("league_id")).drop("league_id")
+    kept = keep_last(mapped, ["pitcher_id", "season"], ["_total"]).drop("_total")
+    return kept, rows.where("league_id is null").drop("league_id", "_total")
+
+
 def build_batting_splits(export: DataFrame) -> DataFrame:
     """Each team-season row twice, against left- and right-handed starters.  The export
     carries no per-hand values, so both rows are equal.  Null metrics are 0.0."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout import schemas
-from dugout.functions.scalars import compass_point, missing_to_null
-from dugout.plans.ingest import season_of
+from dugout.functions.scalars import compass_point, iso_utc_instant, missing_to_null
+from dugout.plans.ingest import counted, latest_landing, season_of
 
 
 def flatten_venue_coordinates(venue_feed: DataFrame) -> DataFrame:
@@ -69,3 +69,41 @@ def build_game_weather(
         F.when(indoor, F.lit(0.0)).otherwise(F.col("w.wind_mph")).alias("wind_mph"),
         F.when(indoor, F.lit("None")).otherwise(F.col("w.wind_dir")).alias("wind_dir"),
     )
+
+
+def first_pitch_weather(
+    game_feed: DataFrame, venue_feed: DataFrame, hourly: DataFrame, orientation: DataFrame
+) -> DataFrame:
+    """Each counted landed game's weather in the hour it starts, with the wind as seen from
+    home plate.  Roofed venues, games without a valid start and hours without a reading read
+    (0, 0, 'None'); games at venues without coordinates are dropped."""
+    start = F.unix_seconds(iso_utc_instant(F.col("game_datetime")))
+    games = latest_landing(game_feed).where(counted()).select(
+        F.col("game_id").cast("string").alias("game_id"),
+        F.col("venue_id").cast("string").alias("venue_id"),
+        F.date_from_unix_date(F.floor(start / 86400).cast("int")).alias("obs_date"),
+        F.floor(F.pmod(start, F.lit(86400)) / 3600).alias("obs_hour"),
+    )
+    roofed = F.col("venue_id").isin(*schemas.ROOFED_VENUE_IDS)
+    bearings = orientation.groupBy("venue_id").agg(F.max(missing_to_null(F.col("bearing"))).alias("bearing"))
+    readings = hourly.groupBy("lat", "lon", "obs_date", "obs_hour").agg(F.max(F.struct("temp", "wspd", "wdir")).alias("w"))
+    rows = games.join(flatten_venue_coordinates(venue_feed), "venue_id", "left").where(roofed | F.col("lat").isNotNull())
+    rows = rows.join(readings, ["lat", "lon", "obs_date", "obs_hour"], "left").join(bearings, "venue_id", "left")
+
+    celsius = F.coalesce(missing_to_null(F.col("w.temp")), F.lit(0.0))
+    wind = F.bround(F.coalesce(missing_to_null(F.col("w.wspd")), F.lit(0.0)) * 0.621371, 1)
+    angle = F.pmod(missing_to_null(F.col("w.wdir")) - F.col("bearing"), F.lit(360.0))
+    direction = (
+        F.when(angle.isNull() | (wind == 0), "None")
+        .when((angle < 45) | (angle >= 315), "In")
+        .when(angle < 135, "Cross R-L")
+        .when(angle < 225, "Out")
+        .otherwise("Cross L-R")
+    )
+    indoor = roofed | F.col("w").isNull()
+    return rows.select(
+        "game_id",
+        F.when(indoor, F.lit(0.0)).otherwise(F.bround(celsius * 9 / 5 + 32, 1)).alias("temp_f"),
+        F.when(indoor, F.lit(0.0)).otherwise(wind).alias("wind_mph"),
+        F.when(indoor, F.lit("None")).otherwise(direction).alias("wind_dir"),
+    )

@@ -114,6 +114,12 @@ VENUE_FEED = _schema(
 OBSERVATIONS = _schema(
     "lat DOUBLE, lon DOUBLE, obs_date DATE, tavg DOUBLE, tmax DOUBLE, wspd DOUBLE, wdir DOUBLE"
 )
+HOURLY_OBSERVATIONS = _schema(
+    "lat DOUBLE, lon DOUBLE, obs_date DATE, obs_hour BIGINT, temp DOUBLE, wspd DOUBLE, wdir DOUBLE"
+)
+PARK_ORIENTATION = _schema("venue_id STRING, bearing DOUBLE")
+TEAM_ALIASES = _schema("alias STRING, team_code STRING")
+PITCHER_REGISTER = _schema("idfg BIGINT, pitcher_id STRING, throws STRING")
 
 # Stored tables and landed feeds with their declared schemas, as DDL.
 TABLE_DDL: dict[str, str] = {
@@ -130,6 +136,10 @@ TABLE_DDL: dict[str, str] = {
     "boxscores": BOXSCORES,
     "venue_feed": VENUE_FEED,
     "observations": OBSERVATIONS,
+    "hourly_observations": HOURLY_OBSERVATIONS,
+    "park_orientation": PARK_ORIENTATION,
+    "team_aliases": TEAM_ALIASES,
+    "pitcher_register": PITCHER_REGISTER,
 }
 
 

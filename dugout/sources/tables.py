@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout import schemas
-from dugout.operators.reshape import upsert
+from dugout.operators.reshape import LANDED, upsert
 
 
 def table_path(root: str, name: str) -> str:
@@ -65,6 +65,14 @@ def kept_dir(spark: SparkSession, label: str, root: str) -> str:
     return f"{_shared_root(spark)}/dugout-{label}-of-{hashlib.sha256(root.encode()).hexdigest()[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows as written to the shared checkpoint folder, so that no later step computes them again."""
+    _shared_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(_shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -82,8 +90,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_seasons(spark: SparkSession, df: DataFrame, root: str, name: str) -> None:
+def write_seasons(
+    spark: SparkSession, df: DataFrame, root: str, name: str, seasons: set[int | None] = frozenset()
+) -> None:
     """Replace the seasons present in `df` in the table, leaving other seasons untouched.
+    Of `seasons`, those that `df` has no row of are left empty.
 
     Rows are staged first; the staged copy then overwrites the touched season
     partitions (a table that does not exist yet is written directly).  No shuffle is added: each task writes its own files per season, sorted
@@ -104,6 +115,11 @@ def write_seasons(spark: SparkSession, df: DataFrame, root: str, name: str) -> N
         .partitionBy("season")
         .parquet(path)
     )
+    emptied = seasons - {r["season"] for r in staged.select("season").distinct().collect()} if seasons else ()
+    for season in emptied:
+        folder = f"{path}/season={'__HIVE_DEFAULT_PARTITION__' if season is None else season}"
+        if path_exists(spark, folder):
+            staged.drop("season").limit(0).write.mode("overwrite").parquet(folder)
     remove_own_dir(spark, f"{path}/_staging")
 
 
@@ -119,11 +135,15 @@ def upsert_table(
     seasons that hold an incoming row or an old row of an incoming key."""
     schema = schema or schemas.table_schema(name)
     existing = read_table(spark, root, name, schema)
-    incoming = incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    landed = [LANDED] if LANDED in incoming.columns else []
+    incoming = incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *landed).persist()
     moved = existing.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
-    touched = incoming.select("season").union(moved.select("season")).distinct()
+    touched = incoming.select("season").union(moved.select("season")).distinct().persist()
     merged = upsert(existing.join(touched, "season", "left_semi"), incoming, keys)
-    write_seasons(spark, merged, root, name)
+    left = {r["season"] for r in touched.collect()}
+    write_seasons(spark, merged, root, name, left)
+    touched.unpersist()
+    incoming.unpersist()
 
 
 def replace_season_snapshot(

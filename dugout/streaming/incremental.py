@@ -9,7 +9,7 @@ reads all three with fixed schemas and, per micro-batch:
    whose files arrive over several runs keeps them all);
 2. rebuilds the game tables for the games and dates those landings touch, from every
    landing stored so far, and upserts them (new rows win);
-3. records the touched seasons.
+3. notes the touched seasons in the store before it changes them.
 
 The checkpoint makes a restarted query resume after the last committed micro-batch;
 since every write is keyed and idempotent, a replayed batch changes nothing.  When
@@ -20,9 +20,13 @@ are refreshed.  No watermark is used: a late correction must always win.
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout import schemas
 from dugout.plans import loading
@@ -31,6 +35,8 @@ from dugout.sources.tables import read_table, table_path, upsert_table
 log = logging.getLogger(__name__)
 
 FEEDS = ["game_feed", "probable_feed", "boxscores"]
+#: The table that notes which seasons a micro-batch changed, and which notes a refresh has dealt with.
+TOUCHED, NOTES = "touched_seasons", "note string, season long, refreshed boolean"
 
 
 def _game_ids(feed: str, rows: DataFrame) -> DataFrame:
@@ -62,7 +68,6 @@ class IncrementalIngest:
         self.venue_feed = venue_feed
         self.observations = observations
         self.feature_inputs = feature_inputs
-        self.touched_seasons: set[int] = set()
 
     # -------------------------------------------------------------- stream
 
@@ -141,19 +146,28 @@ class IncrementalIngest:
             schedule_rows, self._stored_raw("probable_feed"), boxes.limit(0)
         )["schedules"]
         built["game_logs"] = built["game_logs"].join(touched_ids, "game_id", "left_semi")
-        seasons = set()
+        built = {name: rows.persist() for name, rows in built.items()}
+        self._note_touched(built.values())
         for name, rows in built.items():
-            rows = rows.persist()
-            seasons |= {r["season"] for r in rows.select("season").distinct().collect()}
             upsert_table(self.spark, self.store, name, rows, schemas.TABLE_KEYS[name])
             rows.unpersist()
-        self.touched_seasons |= {s for s in seasons if s is not None}
+
+    def _note_touched(self, built: Iterable[DataFrame]) -> None:
+        """Store which seasons are about to change, so that a stop before the refresh loses none."""
+        seasons = reduce(DataFrame.union, [rows.select("season") for rows in built]).distinct()
+        notes = seasons.where("season is not null").select(
+            F.lit(uuid.uuid4().hex).alias("note"), "season", F.lit(False).alias("refreshed")
+        )
+        notes.coalesce(1).write.mode("append").parquet(table_path(self.store, TOUCHED))
 
     # -------------------------------------------------------------- after
 
     def refresh(self) -> None:
-        """Refresh weather and feature rows of the seasons this run touched."""
-        seasons = sorted(self.touched_seasons)
+        """Refresh weather and feature rows of all touched seasons that no run has refreshed yet."""
+        notes = read_table(self.spark, self.store, TOUCHED, T.StructType.fromDDL(NOTES))
+        waiting = notes.groupBy("note", "season").agg(F.max("refreshed").alias("refreshed")).where("not refreshed")
+        waiting = waiting.collect()  # a row per season and micro-batch since the last refresh
+        seasons = sorted({r["season"] for r in waiting})
         if not seasons:
             return
         if self.venue_feed is not None and self.observations is not None:
@@ -165,3 +179,5 @@ class IncrementalIngest:
                 F.year(F.to_date("game_date")).isin(*seasons)
             )
             loading.refresh_features(self.spark, self.store, rows)
+        done = self.spark.createDataFrame([(r["note"], r["season"], True) for r in waiting], NOTES)
+        done.coalesce(1).write.mode("append").parquet(table_path(self.store, TOUCHED))
