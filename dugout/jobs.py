@@ -30,16 +30,21 @@ class Inputs:
     """The tables of one directory, read with their declared schemas, and the lookups
     derived from the provider exports and landed feeds."""
 
-    def __init__(self, spark: SparkSession, root: str, store: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, store: str | None = None, seasons: list[int] | None = None
+    ):
         self.spark = spark
         self.root = root
         self.store = store
+        self.seasons = seasons
 
     def table(self, name: str) -> DataFrame:
-        """A table of the store when one is given and holds it, else of the root."""
-        if self.store is not None and name in STORED_TABLES:
-            return read_table(self.spark, self.store, name)
-        return read_table(self.spark, self.root, name)
+        """A table of the store when one is given and holds it, else of the root.  Of stored
+        tables, only the given seasons are read."""
+        if name not in STORED_TABLES:
+            return read_table(self.spark, self.root, name)
+        rows = read_table(self.spark, self.store or self.root, name)
+        return rows if self.seasons is None else rows.where(F.col("season").isin(*self.seasons))
 
     def export(self, name: str) -> DataFrame:
         """Provider exports keep their own headers, so their Parquet schema is used."""
@@ -613,24 +618,25 @@ def refresh_features(
     season: int | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Recompute feature rows over all stored history and upsert those of a season, one
+    """Recompute feature rows over the season's stored history and upsert those of a season, one
     date (`today`), or yesterday plus today; return the refreshed rows as stored."""
     from dugout.plans import loading
     from dugout.sources.feature_store import read_features
     from dugout.sources.tables import work_dir
 
-    i = Inputs(spark, root)
-    rows = compute_game_features(i)
     if mode == "daily":
         dates = daily_dates(today)
-        rows = rows.where(F.col("game_date").isin(*dates))
     elif mode == "date":
         dates = daily_dates(today)[1:]
-        rows = rows.where(F.col("game_date") == dates[0])
     elif mode == "season":
-        rows = rows.where(F.year(F.to_date("game_date")) == season)
+        dates = []
     else:
         raise ValueError(f"unknown refresh mode {mode!r}")
+    # No window or lookup reaches back into another season.
+    seasons = [season] if mode == "season" else sorted({int(d[:4]) for d in dates})
+    rows = compute_game_features(Inputs(spark, root, seasons=seasons))
+    if dates:
+        rows = rows.where(F.col("game_date").isin(*dates))
     store = store or work_dir(spark, "features")
     loading.refresh_features(spark, store, rows)
     out = read_features(spark, store)

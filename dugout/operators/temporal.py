@@ -114,22 +114,16 @@ def chronological_split(
     'train' and the rest 'validation'.  The cut may fall inside a date.
 
     Only the per-date counts (bounded by the calendar) pass through an unpartitioned
-    running total; rows are ranked within their own date."""
+    running total, and only the rows of the date that holds the cut are ranked."""
     per_date = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_date.select(
-        date_col,
-        F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_before"),
-        F.sum("_rows").over(Window.partitionBy()).alias("_n"),
-    )
+    before = F.coalesce(F.sum("_rows").over(running), F.lit(0))
+    cut = F.floor(F.sum("_rows").over(Window.partitionBy()) * F.lit(1 - holdout_ratio))
+    dates = per_date.select(date_col, (cut - before).alias("_wanted"), "_rows")
+    dated = df.join(dates, date_col)
+    whole = (F.col("_wanted") <= 0) | (F.col("_wanted") >= F.col("_rows"))
+    train = F.when(F.col("_rank") <= F.col("_wanted"), F.lit("train")).otherwise(F.lit("validation"))
     within = Window.partitionBy(date_col).orderBy(F.col(id_col).cast("string"))
-    train_fraction = 1 - holdout_ratio
-    ranked = df.join(offsets, date_col).withColumn(
-        "_rank", F.col("_before") + F.row_number().over(within)
-    )
-    return ranked.withColumn(
-        "split",
-        F.when(
-            F.col("_rank") <= F.floor(F.col("_n") * F.lit(train_fraction)), F.lit("train")
-        ).otherwise(F.lit("validation")),
-    ).drop("_before", "_n", "_rank")
+    parted = dated.where(~whole).withColumn("_rank", F.row_number().over(within))
+    kept = dated.where(whole).withColumn("_rank", F.lit(1))
+    return kept.unionByName(parted).withColumn("split", train).drop("_wanted", "_rows", "_rank")

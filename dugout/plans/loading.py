@@ -112,7 +112,7 @@ def ingest_season_snapshots(
             status.append((name, "replaced" if written else "kept (empty snapshot)", None))
         except Exception as err:  # one provider failing must not stop the others
             log.error("snapshot %s failed: %s", name, err)
-            status.append((name, "failed", str(err)[:500]))
+            status.append((name, "failed", str(err)))
     return spark.createDataFrame(status, "snapshot string, status string, error string")
 
 
