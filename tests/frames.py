@@ -10,7 +10,8 @@ import pandas as pd
 TABLES = [
     "game_logs", "pitcher_game_logs", "team_batting", "schedules", "game_feed",
     "probable_feed", "boxscores", "venue_feed", "observations", "pitching_export",
-    "batting_export", "park_export",
+    "batting_export", "park_export", "team_aliases", "pitcher_register", "hourly_observations",
+    "park_orientation",
 ]
 
 
