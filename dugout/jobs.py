@@ -486,8 +486,8 @@ def ingest_season_snapshots(spark: SparkSession, root: str, store: str | None =
 def backfill_season(spark: SparkSession, root: str, season: int | None = None) -> DataFrame:
     """Load one season (default: the latest landed one) from landed payloads, plus its
     provider snapshots and game weather, into a store seeded from the stored tables.
-    All seven-day ranges run as one distributed job; the result reports games found and
-    completed per range."""
+    All seven-day ranges run as one distributed job; the result reports the games found,
+    completed and now stored per range.  A failed snapshot fails the job after the rest."""
     from dugout.plans import loading
     from dugout.sources.tables import work_dir
 
@@ -503,14 +503,24 @@ def backfill_season(spark: SparkSession, root: str, season: int | None = None) -
         spark, store, feed.where(in_season), i.table("probable_feed"),
         i.table("boxscores").join(box_games.distinct(), "game_id", "left_semi"),
     )
-    loading.ingest_season_snapshots(
+    snapshot_states = loading.ingest_season_snapshots(
         spark, store,
         i.export("pitching_export").where(F.col("season") == season),
         i.export("batting_export").where(F.col("season") == season),
         i.export("park_export"),
     )
     loading.ingest_weather(spark, store, i.table("venue_feed"), i.table("observations"), [season])
-    return ingest.ingest_coverage(feed).where(F.col("season") == season)
+    failed = [r["snapshot"] for r in snapshot_states.where("status = 'failed'").collect()]
+    if failed:
+        raise RuntimeError(f"games and weather are loaded, but these snapshots failed: {', '.join(failed)}")
+    stored = read_table(spark, store, "game_logs").where(F.col("season") == season)
+    stored = stored.groupBy(ingest.range_start(F.to_date("game_date")).alias("range_start")).agg(
+        F.count(F.lit(1)).alias("games_stored")
+    )
+    found = ingest.ingest_coverage(feed).where(F.col("season") == season)
+    return found.join(stored, "range_start", "left").select(
+        *found.columns, F.coalesce("games_stored", F.lit(0)).alias("games_stored")
+    )
 
 
 def rebuild_season_features(

@@ -195,16 +195,19 @@ def flatten_team_batting(boxes: DataFrame) -> DataFrame:
     )
 
 
+def range_start(date: F.Column) -> F.Column:
+    """First day of the seven-day range from 1 January that holds a date."""
+    return F.date_sub(date, F.pmod(F.dayofyear(date) - 1, F.lit(7)))
+
+
 def ingest_coverage(game_feed: DataFrame) -> DataFrame:
     """Games found and completed per season and seven-day backfill range (from 1 January,
     the last range clipped at 31 December), by each game's latest landing."""
     latest = latest_landing(game_feed).withColumn("_d", F.to_date("game_date"))
-    n = F.floor((F.dayofyear("_d") - 1) / 7).cast("int")
-    jan1 = F.make_date(F.year("_d"), F.lit(1), F.lit(1))
     dec31 = F.make_date(F.year("_d"), F.lit(12), F.lit(31))
     ranged = latest.select(
         season_of(F.col("game_date")).alias("season"),
-        F.date_add(jan1, n * 7).alias("range_start"),
+        range_start(F.col("_d")).alias("range_start"),
         dec31.alias("_dec31"),
         (counted() & (F.col("status") == "Final")).alias("_done"),
     )

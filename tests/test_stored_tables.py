@@ -122,3 +122,12 @@ def test_next_day_fills_in_labels(spark, data_dir):
     assert any(r["first_date"] == "2025-08-01" and r["first_label"] is None and r["second_label"] is not None for r in rows)
     kept = [r for r in rows if r["second_date"] == "2025-07-31"]
     assert kept and all((r["first_date"], r["first_label"]) == (r["second_date"], r["second_label"]) for r in kept)
+
+
+def test_backfill_reports_what_is_stored(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    rows = jobs.backfill_season(spark, folder, 2025).collect()
+    assert rows and all(r["games_stored"] >= r["games_completed"] > 0 for r in rows if r["games_completed"])
+    monkeypatch.setattr(snapshots, "build_batting_splits", lambda export: 1 / 0)
+    with pytest.raises(RuntimeError, match="team_batting_splits"):
+        jobs.backfill_season(spark, folder, 2025)
