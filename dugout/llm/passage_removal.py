@@ -68,7 +68,7 @@ def remove_recurring_passages(documents: DataFrame, window: int = 50, phrase: in
     ``doc_id``; passages are judged on the input texts. Words are runs without ASCII white space,
     compared as they are; ``kept_text`` joins the rest with single spaces. Null, empty and blank
     texts have no words; texts shorter than a passage stay whole. A null ``doc_id`` is the smallest.
-    Repeated rows are one document, so rows that share a ``doc_id`` must share their text. Other
+    Repeated rows are one document; rows that share a ``doc_id`` but not their text stay whole. Other
     columns are ignored.
     """
     buckets = bucket_count(documents.sparkSession)
@@ -132,7 +132,7 @@ def remove_recurring_passages(documents: DataFrame, window: int = 50, phrase: in
 
     found = texts.join(recurring.recurring_anchors(texts, phrases), "doc_id", "left").mapInArrow(locate, _PASSAGES.schema)
     found = found.groupBy("bucket").applyInArrow(compare, recurring.RANGES)
-    cut = recurring.with_ranges(texts, found).mapInArrow(
+    cut = recurring.with_ranges(texts, found, recurring.text_marks(texts)).mapInArrow(
         finish, "doc_id long, n_words long, n_removed long, kept_text string"
     )
     return without_marks(cut)

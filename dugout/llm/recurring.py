@@ -97,8 +97,19 @@ def ranges(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
     return pa.table(dict(zip(("doc_id", "start", "stop"), [doc[first], *listed])))
 
 
-def with_ranges(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """All ``texts(doc_id, text)`` with the ranges found in them (null where none)."""
+def text_marks(texts: DataFrame) -> DataFrame:
+    """``doc_id, mark, mixed`` for each id: a mark that only equal texts share, and whether its rows differ in text."""
+    mark = F.struct(F.xxhash64("text").alias("long"), F.hash("text").alias("short"), F.octet_length("text").alias("size"))
+    ids = texts.select("doc_id", mark.alias("mark")).groupBy("doc_id").agg(F.min("mark").alias("mark"), F.max("mark").alias("last"))
+    return ids.select("doc_id", "mark", (~F.col("mark").eqNullSafe(F.col("last"))).alias("mixed"))
+
+
+def with_ranges(texts: DataFrame, found: DataFrame, marks: DataFrame) -> DataFrame:
+    """All ``texts(doc_id, text)`` with the ranges found in them (null where none).
+
+    Where rows share an id but not their text, nobody can tell whose ranges they are: there are none.
+    """
+    found = found.join(marks.filter("mixed"), "doc_id", "left_anti")
     joined = found.groupBy("doc_id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("start", "stop")))
     return texts.join(joined, "doc_id", "left")
 

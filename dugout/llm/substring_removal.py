@@ -94,8 +94,8 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
     a document with a smaller ``doc_id``; strings are judged on the input texts and never cross
     documents. ``kept`` (binary) holds the other bytes; ``n_spans`` counts the removed runs. A
     null text counts as empty; texts shorter than a string stay whole. A null ``doc_id`` is the
-    smallest. Repeated rows are one document, so rows that share a ``doc_id`` must share their
-    text. Other columns are ignored.
+    smallest. Repeated rows are one document; rows that share a ``doc_id`` but not their text stay
+    whole. Other columns are ignored.
     """
     buckets = bucket_count(documents.sparkSession)
     texts = with_ids(documents, "text")
@@ -193,10 +193,11 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
+    marks = recurring.text_marks(texts)
     shared = recurring.recurring_anchors(texts, anchored)
     found = texts.join(shared, "doc_id", "left").mapInArrow(gather, "bucket int, doc binary, at binary, length binary, part binary, data binary")
     found = found.groupBy("bucket").applyInArrow(compare, recurring.RANGES)
-    cut = recurring.with_ranges(texts, found).mapInArrow(
+    cut = recurring.with_ranges(texts, found, marks).mapInArrow(
         finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
     return without_marks(cut)

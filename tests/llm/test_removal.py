@@ -67,3 +67,13 @@ def test_repeated_rows_are_one_document_and_empty_tables_stay_empty(spark, remov
     twice = remove(frame(spark, [(5, text), (5, text), (6, None)])).select("doc_id", "n_removed").collect()
     assert sorted(map(tuple, twice)) == [(5, 0), (5, 0), (6, 0)]
     assert remove(frame(spark, [(5, text)]).filter(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("remove", [remove_recurring_passages, remove_recurring_substrings])
+def test_two_texts_under_one_id_damage_no_document(spark, remove):
+    shared = " ".join(f"shared{i}" for i in range(80))
+    long = " ".join(f"long{i}" for i in range(300))
+    rows = [(1, shared), (2, f"{long} {shared}"), (2, "short text"), (3, " ".join(f"own{i}" for i in range(300))), (4, shared)]
+    found = remove(frame(spark, rows)).select("doc_id", "n_removed").collect()
+    removed = sorted((r.doc_id, r.n_removed > 0) for r in found)
+    assert removed == [(1, False), (2, False), (2, False), (3, False), (4, True)]
