@@ -8,48 +8,78 @@ occurrences without decoding the rest.
 
 from __future__ import annotations
 
+import json
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dugout.llm import scan
+from dugout.llm.bpe_codec import LATIN_END, LATIN_STEPS
 from dugout.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 21
-#: Words whose ids a task keeps; the table starts anew when it is full.
-KNOWN_WORDS = 700_000
-#: Words encoded at a time, as each takes about a kilobyte meanwhile.
-WORD_BATCH = 8192
+#: Words whose ids a worker keeps; the table starts anew when it is full.
+KNOWN_WORDS = 300_000
+
 
 class _Encoder:
-    """Encodes texts, each distinct word once where the tokenizer treats words on their own."""
+    """Encodes texts with the tokenizers library, each distinct word once.
+
+    Latin text is lower-cased and cut into words here if the file asks for just that, so that only
+    the model itself is left for the library to run. All other text goes through the library whole.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        one, two, both = (self._encode([x])[0] for x in ("a,", "b", "a, \n b"))
-        self.by_word = one + two == both
+        rules = json.loads(self.tokenizer.to_str())
+        steps = (rules["normalizer"] or {}).get("normalizers", []) + (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.words = None
+        latin = [x["type"] for x in steps] == LATIN_STEPS and steps[1]["pattern"] == {"Regex": r"\s+"}
+        if latin and steps[3]["invert"] and not steps[4]["add_prefix_space"]:
+            self.words = regex.compile(steps[3]["pattern"]["Regex"]).findall
+        added = [x["content"] for x in rules["added_tokens"]]
+        self.special = regex.compile("|".join(map(regex.escape, added))).search if added else lambda text: None
+        hidden = [*range(33), *range(127, 161), 173]  # bytes that don't print are moved up, in order
+        self.byte_symbols = {x: 256 + i for i, x in enumerate(hidden)}
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._encode(texts)
-        split = [x.replace("\n", " ").split(" ") for x in texts]
+    def _latin(self, text: str) -> bytes:
+        words, known = self.words(text.lower()), self.known
+        for word in set(words).difference(known):
+            symbols = word.encode().decode("latin-1").translate(self.byte_symbols)
+            known[word] = array("I", [x.id for x in self.tokenizer.model.tokenize(symbols)]).tobytes()
+        return b"".join(map(known.__getitem__, words))
+
+    def ids(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers."""
+        if not self.words or self.special(text):
+            return self._whole(text)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for i in range(0, len(new), WORD_BATCH):
-            self.known.update(zip(new[i : i + WORD_BATCH], self._encode(new[i : i + WORD_BATCH])))
-        return [b"".join(map(self.known.__getitem__, x)) for x in split]
+        if text.isascii() or max(text) < LATIN_END:
+            return self._latin(text)
+        # No word reaches over a space, so each stretch of Latin or other pieces can stand alone.
+        pieces = groupby(text.replace("\n", " ").split(" "), lambda x: not x or max(x) < LATIN_END)
+        return b"".join((self._latin if latin else self._whole)(" ".join(some)) for latin, some in pieces)
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    """The encoder of a file, kept for the next task of the same worker."""
+    return _Encoder(path)
 
 
 def write_token_shards(
@@ -69,7 +99,7 @@ def write_token_shards(
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         docs: list = []
         ids: list[bytes] = []
 
@@ -81,8 +111,8 @@ def write_token_shards(
 
         size = 0
         for piece in scan.texts(batches):
-            encoded = encoder.ids([x or "" for x in piece.rows.column(1).to_pylist()])
-            for doc, text in zip(piece.rows.column(0).to_pylist(), encoded):
+            for doc, text in zip(*(piece.rows.column(i).to_pylist() for i in (0, 1))):
+                text = encoder.ids(text) if text else b""
                 docs.append(doc)
                 ids.append(text + end)
                 size += len(text) // 4 + 1

@@ -1,13 +1,14 @@
 """Token shards: an exact round trip, and the wavelet matrix against plain lists."""
 
 import os
+import random
 import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dugout.llm.token_shards import read_token_shards, token_digests, write_token_shards
+from dugout.llm.token_shards import _Encoder, read_token_shards, token_digests, write_token_shards
 from dugout.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import corpus, frame
 
@@ -25,6 +26,15 @@ def test_round_trip(spark, tmp_path):
     assert sorted(map(tuple, found), key=lambda r: r[1]) == expected
 
 
+def test_any_characters_are_encoded_as_by_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder, rng = Tokenizer.from_file(path), _Encoder(path), random.Random(4)
+    symbols = [*map(chr, range(0x260)), *"aAzZ  'sStT01\n中\u3000\u0301K" * 8, "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(rng.choices(symbols, k=rng.randint(0, 14)))  # made up for the test
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_shards(frame(spark, [(1, "x")]).filter(F.lit(False)), str(tmp_path / "shards"), path, end_id=2)
