@@ -104,6 +104,13 @@ def text_marks(texts: DataFrame) -> DataFrame:
     return ids.select("doc_id", "mark", (~F.col("mark").eqNullSafe(F.col("last"))).alias("mixed"))
 
 
+def later_copies(marks: DataFrame, size: int) -> DataFrame:
+    """``doc_id, size`` of each text of at least ``size`` bytes that a smaller id has as a whole."""
+    marks = marks.filter(~F.col("mixed") & (F.col("mark.size") >= size)).select("doc_id", "mark")
+    first = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return marks.join(first, "mark").filter("doc_id > first").select("doc_id", F.col("mark.size").alias("size"))
+
+
 def with_ranges(texts: DataFrame, found: DataFrame, marks: DataFrame) -> DataFrame:
     """All ``texts(doc_id, text)`` with the ranges found in them (null where none).
 

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dugout.llm import recurring, scan
 from dugout.llm.packing import binary_cells, binary_values, bucket_count
@@ -194,9 +195,12 @@ def remove_recurring_substrings(documents: DataFrame, window: int = 50) -> DataF
             )
 
     marks = recurring.text_marks(texts)
-    shared = recurring.recurring_anchors(texts, anchored)
+    # Nothing of a later copy is left, and its strings all stand in the first one: only the others are compared.
+    copies = recurring.later_copies(marks, window)
+    shared = recurring.recurring_anchors(texts.join(copies, "doc_id", "left_anti"), anchored)
     found = texts.join(shared, "doc_id", "left").mapInArrow(gather, "bucket int, doc binary, at binary, length binary, part binary, data binary")
     found = found.groupBy("bucket").applyInArrow(compare, recurring.RANGES)
+    found = found.union(copies.select("doc_id", F.array(F.lit(0)), F.array("size")))
     cut = recurring.with_ranges(texts, found, marks).mapInArrow(
         finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
