@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -32,6 +32,17 @@ SHARD_TOKENS = 1 << 21
 KNOWN_WORDS = 300_000
 
 
+class _Known(dict):
+    """Results of a function by its argument, worked out when first asked for."""
+
+    def __init__(self, of: Callable[[str], bytes]):
+        self.of = of
+
+    def __missing__(self, key: str) -> bytes:
+        out = self[key] = self.of(key)
+        return out
+
+
 class _Encoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
@@ -51,17 +62,17 @@ class _Encoder:
         self.special = regex.compile("|".join(map(regex.escape, added))).search if added else lambda text: None
         hidden = [*range(33), *range(127, 161), 173]  # bytes that don't print are moved up, in order
         self.byte_symbols = {x: 256 + i for i, x in enumerate(hidden)}
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._word)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        symbols = word.encode().decode("latin-1").translate(self.byte_symbols)
+        return array("I", [x.id for x in self.tokenizer.model.tokenize(symbols)]).tobytes()
+
     def _latin(self, text: str) -> bytes:
-        words, known = self.words(text.lower()), self.known
-        for word in set(words).difference(known):
-            symbols = word.encode().decode("latin-1").translate(self.byte_symbols)
-            known[word] = array("I", [x.id for x in self.tokenizer.model.tokenize(symbols)]).tobytes()
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, self.words(text.lower())))
 
     def ids(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers."""
