@@ -48,6 +48,15 @@ def test_chains_at_the_threshold_and_empty_tables(spark):
     assert similar_text_groups(frame(spark, rows).filter(F.lit(False))).count() == 0
 
 
+def test_long_regular_words_stay_apart(spark):
+    # Made up: the two words swap a and b throughout, in an order for which many rolling hashes are equal.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate({97: 98, 98: 97})
+    rows = [(1, one), (2, other), (3, " ".join([one] * 5 + [other] * 5)), (4, other.upper())]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_text_groups(frame(spark, rows)).collect()}
+    assert found == {1: (1, 1), 2: (1, 2), 3: (6, 3), 4: (1, 2)}
+
+
 def test_linked_groups_find_every_link():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 60, rng.integers(5, 40))) for _ in range(60)]
