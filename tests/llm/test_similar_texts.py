@@ -1,5 +1,7 @@
 """Groups of similar texts against a comparison of all pairs."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +69,19 @@ def test_linked_groups_find_every_link():
     assert [int(x) for x in found] == [expected[i][1] for i in range(len(sets))]
 
 
+def test_large_families_of_loosely_similar_sets_take_seconds():
+    rng = np.random.default_rng(2)
+    sets = []
+    for i in range(3000):
+        kept = np.flatnonzero(rng.random(400) >= (0.02 if i % 3 else 0.2))
+        sets.append(np.concatenate([kept, np.unique(rng.integers(1000, 60_000, 400 - len(kept)))]))
+    count = np.array([len(s) for s in sets])
+    began = time.process_time()
+    found = linked_groups(np.concatenate(sets), count, count, 80)
+    assert time.process_time() - began < 20
+    assert (found[np.arange(3000) % 3 > 0] == found[1]).all()
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(70)] + [(200, 100), (150, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
