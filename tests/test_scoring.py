@@ -115,6 +115,25 @@ def test_row_order_and_partitioning_change_no_model(spark):
     assert all(m.to_json() == first.to_json() and c == curve for m, c in others)
 
 
+def test_one_job_and_a_job_per_level_give_the_same_model(spark, monkeypatch):
+    rows = spark.range(2000).select(
+        F.col("id").cast("string").alias("game_id"),
+        (F.pmod(F.xxhash64("id"), F.lit(499)) / 7).alias("a"),
+        F.when(F.pmod(F.xxhash64("id"), F.lit(499)) + F.col("id") % 100 > 300, 1).otherwise(0).alias("y"),
+    )
+    held_out = F.col("game_id").cast("int") % 5 == 0
+    tracker, fits, jobs_run = spark.sparkContext.statusTracker(), [], []
+    for limit in (10_000, 100):
+        monkeypatch.setattr(boosting, "ROWS_PER_TASK", limit)
+        spark.sparkContext.setJobGroup(f"fit-{limit}", "a fit")
+        params = boosting.BoostingParams(3, 0.3, 0.8, 1.0, 1)
+        fits.append(boosting.fit(rows.where(~held_out), rows.where(held_out), ["a"], "y", params, 12))
+        jobs_run.append(len(tracker.getJobIdsForGroup(f"fit-{limit}")))
+    (one, curve), (many, other) = fits
+    assert one.to_json() == many.to_json() and curve == other and len(one.trees) == 12
+    assert jobs_run[0] < 25 < jobs_run[1]
+
+
 def test_ranks_are_exact(spark):
     values = [1.0, 2.0, 3.0, 10.0] * 50 + [None, float("nan")]
     frame = spark.createDataFrame([(v, float(n) if n else None, None) for n, v in enumerate(values)], "a double, b double, c double")
