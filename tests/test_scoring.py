@@ -134,6 +134,24 @@ def test_one_job_and_a_job_per_level_give_the_same_model(spark, monkeypatch):
     assert jobs_run[0] < 25 < jobs_run[1]
 
 
+def test_only_one_of_two_sibling_nodes_is_added_up(spark, monkeypatch):
+    rows = spark.range(2000).select(
+        F.col("id").cast("string").alias("game_id"),
+        (F.pmod(F.xxhash64("id"), F.lit(499)) / 7).alias("a"),
+        (F.col("id") % 10 == 0).cast("int").alias("y"),
+    )
+    asked, summed = [], boosting._summed
+
+    def noted(blocks, trees, new, depth, nodes, *rest):
+        asked.append((depth, len(nodes)))
+        return summed(blocks, trees, new, depth, nodes, *rest)
+
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "_summed", noted)
+    boosting.fit(rows, rows, ["a"], "y", boosting.BoostingParams(3, 0.3, 1.0, 1.0, 1), 1)
+    assert asked == [(0, 1), (1, 1), (2, 2), (0, 1)]
+
+
 def test_ranks_are_exact(spark):
     values = [1.0, 2.0, 3.0, 10.0] * 50 + [None, float("nan")]
     frame = spark.createDataFrame([(v, float(n) if n else None, None) for n, v in enumerate(values)], "a double, b double, c double")
