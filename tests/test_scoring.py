@@ -152,6 +152,13 @@ def test_only_one_of_two_sibling_nodes_is_added_up(spark, monkeypatch):
     assert asked == [(0, 1), (1, 1), (2, 2), (0, 1)]
 
 
+def test_aligning_computes_the_features_once(spark, folder, day, tmp_path, monkeypatch):
+    runs, compute = [], jobs.compute_game_features
+    monkeypatch.setattr(jobs, "compute_game_features", lambda *a, **k: runs.append(a) or compute(*a, **k))
+    jobs.align_for_scoring(spark, folder, day, model_root=str(tmp_path / "models")).count()
+    assert len(runs) == 1
+
+
 def test_ranks_are_exact(spark):
     values = [1.0, 2.0, 3.0, 10.0] * 50 + [None, float("nan")]
     frame = spark.createDataFrame([(v, float(n) if n else None, None) for n, v in enumerate(values)], "a double, b double, c double")
