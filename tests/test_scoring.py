@@ -159,6 +159,13 @@ def test_aligning_computes_the_features_once(spark, folder, day, tmp_path, monke
     assert len(runs) == 1
 
 
+def test_a_daily_rewrite_computes_the_features_once(spark, folder, day, monkeypatch):
+    runs, compute = [], jobs.compute_game_features
+    monkeypatch.setattr(jobs, "compute_game_features", lambda *a, **k: runs.append(a) or compute(*a, **k))
+    games = jobs.feature_store_upsert(spark, folder, day).select("game_id")
+    assert len(runs) == 1 and games.count() == games.distinct().count() > 0
+
+
 def test_ranks_are_exact(spark):
     values = [1.0, 2.0, 3.0, 10.0] * 50 + [None, float("nan")]
     frame = spark.createDataFrame([(v, float(n) if n else None, None) for n, v in enumerate(values)], "a double, b double, c double")
