@@ -8,7 +8,7 @@ from dugout import jobs, schemas
 from dugout.plans import loading
 from dugout.sources import feature_store
 from dugout.sources.slate_docs import read_slate_documents, write_slate_documents
-from dugout.sources.tables import read_table, replace_season_snapshot, scan_season_tables
+from dugout.sources.tables import read_table, replace_season_snapshot, scan_season_tables, upsert_table
 
 
 def sorted_rows(df):
@@ -39,6 +39,23 @@ def test_season_snapshot_replaces_only_its_season(spark, tmp_path):
     assert got == [("1", 2024), ("3", 2025)]
 
 
+def test_an_upsert_empties_a_season_that_its_rows_left(spark, tmp_path):
+    schema, root, keys = schemas.table_schema("schedules"), str(tmp_path), ["team"]
+    row = {"game_date": "d", "venue_name": "v", "venue_tz": ""}
+
+    def upsert(*teams):
+        rows = [tuple((row | {"team": t, "season": s})[c] for c in schema.fieldNames()) for t, s in teams]
+        upsert_table(spark, root, "schedules", spark.createDataFrame(rows, schema), keys)
+
+    upsert(("A", 2024), ("B", 2025), ("C", 2023))
+    old = set((tmp_path / "schedules.parquet" / "season=2023").iterdir())
+    upsert(("A", 2025))
+    assert sorted_rows(read_table(spark, root, "schedules").select("team", "season")) == [
+        ("A", 2025), ("B", 2025), ("C", 2023)
+    ]
+    assert set((tmp_path / "schedules.parquet" / "season=2023").iterdir()) == old
+
+
 def test_ingest_range_rerun_changes_nothing(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     store = str(tmp_path / "store")
