@@ -70,3 +70,8 @@ def test_bullpen_windows_read_only_relief_rows(spark, data_dir):
     text = plan_text(jobs.bullpen_fip_14d(spark, f"{data_dir}/sf0.001"))
     for scan in _scans(text, "pitcher_game_logs"):
         assert "In(role, [CL,RP])" in scan, scan
+
+
+def test_time_zone_changes_sort_the_schedule_once(spark, data_dir):
+    text = plan_text(jobs.timezone_changes_7d(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"^\(\d+\) Sort", text, re.M)) == 1, text
