@@ -100,3 +100,11 @@ def test_slate_documents_round_trip_and_unreadable_document(spark, data_dir, tmp
     (bad / "part-broken.json").write_text("{not json at all\n")  # a deliberately broken document
     back = read_slate_documents(spark, path)
     assert sorted_rows(back) == sorted_rows(slate)
+
+
+def test_features_of_some_dates_equal_those_of_all_games(spark, data_dir):
+    inputs = jobs.Inputs(spark, f"{data_dir}/sf0.001")
+    dates = jobs.daily_dates(inputs.games.agg(F.max("game_date")).first()[0])
+    every = jobs.compute_game_features(inputs).where(F.col("game_date").isin(*dates))
+    some = sorted_rows(jobs.dated_game_features(inputs, dates))
+    assert some and some == sorted_rows(every)
