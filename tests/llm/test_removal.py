@@ -1,8 +1,10 @@
 """Removal of recurring text against a direct search of all windows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dugout.llm import recurring
 from dugout.llm.passage_removal import remove_recurring_passages
 from dugout.llm.substring_removal import remove_recurring_substrings
 from tests.llm.corpora import corpus, frame, words
@@ -77,3 +79,13 @@ def test_two_texts_under_one_id_damage_no_document(spark, remove):
     found = remove(frame(spark, rows)).select("doc_id", "n_removed").collect()
     removed = sorted((r.doc_id, r.n_removed > 0) for r in found)
     assert removed == [(1, False), (2, False), (2, False), (3, False), (4, True)]
+
+
+def test_ranges_of_many_documents_travel_in_a_row_per_bucket():
+    doc = np.repeat(np.arange(1000) - 3, 3)
+    start = np.tile([100, 0, 30], 1000)
+    packed = recurring.packed_ranges(doc, start, start + 50, 7)
+    assert packed.num_rows == 7
+    found = recurring.listed_ranges(packed).to_pylist()
+    assert sorted(x["doc_id"] for x in found) == list(range(-3, 997))
+    assert all((x["start"], x["stop"]) == ([0, 100], [80, 150]) for x in found)
